@@ -51,6 +51,7 @@ class Lakehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.name(database, table))
+        self.spark.catalog.refreshTable(f"{database}.{table}")
         return self.table(database, table)
 
     def append(self, df: DataFrame, database: str, table: str) -> DataFrame:
@@ -58,6 +59,7 @@ class Lakehouse:
         self.ensure_database(database)
         (df.write.mode("append").format(self.fmt).option("path", self.location(database, table))
          .saveAsTable(self.name(database, table)))
+        self.spark.catalog.refreshTable(f"{database}.{table}")
         return self.table(database, table)
 
     def replace_from(self, df: DataFrame, database: str, table: str) -> DataFrame:
@@ -75,10 +77,12 @@ class Lakehouse:
         return self.table(database, table)
 
     def table(self, database: str, table: str) -> DataFrame:
+        """The stored table, with its file listing refreshed (streams may have added files)."""
+        self.spark.catalog.refreshTable(f"{database}.{table}")
         return self.spark.table(self.name(database, table))
 
     def exists(self, database: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, database)
+        return self.spark.catalog.tableExists(f"{database}.{table}")
 
 
 def layer_inventory(spark: SparkSession, database: str) -> DataFrame:
