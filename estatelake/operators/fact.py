@@ -36,6 +36,30 @@ DEAL_COLUMNS = (
 )
 
 
+def _key_names(key: str) -> list[str]:
+    return [f"__has_{key}", f"__key_{key}"]
+
+
+def spread_key(key: str, spread_by: str) -> dict[str, Column]:
+    """Join-key columns for a foreign key that may be NULL.
+
+    The join uses two columns: whether the key is set, and the key itself
+    or, when it is NULL, the row's own ``spread_by`` value.  A NULL key
+    therefore matches nothing (every dimension row has the flag set), as
+    in a plain equi-join, but NULL-key rows hash to many partitions
+    instead of all landing in the one partition of the NULL key.
+    """
+    has, value = _key_names(key)
+    return {has: F.col(key).isNotNull(), value: F.coalesce(F.col(key), F.col(spread_by))}
+
+
+def dimension_keys(dim: DataFrame, key: str) -> DataFrame:
+    """A dimension with the two join-key columns that match :func:`spread_key`; the key column is dropped."""
+    has, value = _key_names(key)
+    return dim.select(F.lit(True).alias(has), F.col(key).alias(value),
+                      *[c for c in dim.columns if c != key])
+
+
 def build_fact(deals: DataFrame, customers: DataFrame, properties: DataFrame,
                agents: DataFrame, listings: DataFrame) -> DataFrame:
     """Join cleaned inputs into one 28-column row per clean deal.
@@ -45,16 +69,20 @@ def build_fact(deals: DataFrame, customers: DataFrame, properties: DataFrame,
     which become ``unknown``.  ``city_variation_flag`` is 0 only when the
     deal city equals the property city.
     """
-    d = deals.select(*DEAL_COLUMNS)
+    d = deals.select(*DEAL_COLUMNS).withColumns({
+        **spread_key("customer_id", "transaction_id"),
+        **spread_key("property_id", "transaction_id"),
+        **spread_key("agent_id", "transaction_id"),
+    })
     c = customers.select("customer_id", "home_city", "segment", "income_band")
     p = properties.select("property_id", "property_type", F.col("city").alias("property_city"),
                           "price_per_sqm", "property_age", "property_category")
     a = agents.select("agent_id", "agent_city", "experience_level", "commission_category")
     lst = listings.select("property_id", "listing_channel", "listed_price", "days_on_market", "sold_flag")
-    joined = (d.join(c, "customer_id", "left")
-              .join(p, "property_id", "left")
-              .join(lst, "property_id", "left")
-              .join(a, "agent_id", "left"))
+    joined = (d.join(dimension_keys(c, "customer_id"), _key_names("customer_id"), "left")
+              .join(dimension_keys(p, "property_id"), _key_names("property_id"), "left")
+              .join(dimension_keys(lst, "property_id"), _key_names("property_id"), "left")
+              .join(dimension_keys(a, "agent_id"), _key_names("agent_id"), "left"))
     joined = joined.withColumns({
         "income_band": F.coalesce(F.col("income_band"), F.lit(UNKNOWN)),
         "agent_city": F.coalesce(F.col("agent_city"), F.lit(UNKNOWN)),

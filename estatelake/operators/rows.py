@@ -25,8 +25,9 @@ def keep_valid(df: DataFrame, rules: Iterable[Column]) -> DataFrame:
     """Keep rows for which every rule is true; a NULL outcome drops the row."""
     cond = None
     for rule in rules:
-        rule = F.coalesce(rule, F.lit(False))
         cond = rule if cond is None else cond & rule
+    # A filter keeps only rows whose condition is true, so NULL outcomes drop the
+    # row; keeping the rules as plain predicates lets them reach the Parquet scan.
     return df if cond is None else df.filter(cond)
 
 
