@@ -48,8 +48,9 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def best_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool]]) -> DataFrame:
     """One row per key: the first row under ``order``, then the remaining columns in table order.
 
-    ``order`` is a list of ``(column, ascending)``; a descending column must
-    be numeric (it is negated inside the comparison struct).  Columns keep
+    ``order`` is a list of ``(column, ascending)``; ascending puts NULL
+    first, descending puts it last.  A descending column must be numeric
+    (it is negated inside the comparison struct).  Columns keep
     their original order and types in the output.
     """
     columns = df.columns
@@ -57,8 +58,12 @@ def best_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[s
     rest = [c for c in columns if c not in keys and c not in ordered]
     sort_fields = []
     for i, (name, ascending) in enumerate(order):
-        value = F.col(name) if ascending else -F.col(name)
-        sort_fields.append(value.alias(f"__o{i}"))
+        if ascending:
+            sort_fields.append(F.col(name).alias(f"__o{i}"))
+        else:
+            # Highest first, NULL last: the NULL flag sorts false before true.
+            sort_fields.append(F.col(name).isNull().alias(f"__n{i}"))
+            sort_fields.append((-F.col(name)).alias(f"__o{i}"))
     packed = F.struct(*sort_fields, *[F.col(c) for c in rest], *[F.col(c).alias(f"__v_{c}") for c in ordered])
     picked = df.groupBy(*keys).agg(F.min(packed).alias(_ROW))
     out = []
