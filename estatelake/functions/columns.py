@@ -48,16 +48,20 @@ def map_open(c: ColumnOrName, synonyms: Mapping[str, Sequence[str]]) -> Column:
     return _case(col, synonyms, col)
 
 
-def bucketize(c: ColumnOrName, bounds: Sequence[float], labels: Sequence[str]) -> Column:
+def bucketize(c: ColumnOrName, bounds: Sequence[float], labels: Sequence[str],
+              null_label: str | None = None) -> Column:
     """Label by exclusive upper bound: ``c < bounds[i]`` gives ``labels[i]``.
 
     ``labels`` has one more entry than ``bounds``; the last label takes every
-    value at or above the last bound, and also NULL (no comparison holds).
+    value at or above the last bound.  NULL gets ``null_label`` when given,
+    else the last label (no comparison holds for it).
     """
     if len(labels) != len(bounds) + 1:
         raise ValueError("bucketize needs exactly one more label than bounds")
     col = _col(c)
     expr = None
+    if null_label is not None:
+        expr = F.when(col.isNull(), F.lit(null_label))
     for bound, label in zip(bounds, labels):
         cond = col < F.lit(bound)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))

@@ -24,13 +24,17 @@ def _count_if(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False))).cast("long")
 
 
-def null_profile(df: DataFrame) -> DataFrame:
-    """One row per column: column_name, 1-based position, and its NULL count (one scan)."""
+def null_profile(df: DataFrame, only_nonzero: bool = False) -> DataFrame:
+    """One row per column: column_name, 1-based position, and its NULL count (one scan).
+
+    ``only_nonzero`` keeps just the columns holding at least one NULL.
+    """
     counts = df.agg(*[_count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)])
     stack = ", ".join(f"'{c}', {i + 1}, n{i}" for i, c in enumerate(df.columns))
-    return counts.selectExpr(
+    out = counts.selectExpr(
         f"stack({len(df.columns)}, {stack}) AS (column_name, position, null_count)"
     ).select("column_name", F.col("position").cast("int"), F.col("null_count").cast("long"))
+    return out.filter(F.col("null_count") > 0) if only_nonzero else out
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:

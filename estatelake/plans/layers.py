@@ -53,7 +53,7 @@ def bronze_table_name(input_name: str) -> str:
     return f"bronze_{input_name}"
 
 
-def with_audit_columns(df: DataFrame, source_file: str, at: dt.datetime, layer: str = "bronze") -> DataFrame:
+def audit_columns(df: DataFrame, source_file: str, at: dt.datetime, layer: str = "bronze") -> DataFrame:
     """Append ingestion_time (one value for the whole run), source_file and layer."""
     return df.withColumns({
         "ingestion_time": F.lit(at).cast("timestamp"),
@@ -79,8 +79,8 @@ def ingest_table(lake: Lakehouse, df: DataFrame, input_name: str, key: str | Non
     obs = Observation(f"ingest_{input_name}_{id(df)}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"),
                           *[F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(columns)])
-    stored = lake.overwrite(with_audit_columns(observed, f"{input_name}.csv", at), lake.bronze,
-                            bronze_table_name(input_name))
+    stored = lake.overwrite(audit_columns(observed, f"{input_name}.csv", at), lake.bronze,
+                            bronze_table_name(input_name), keep_schema=True)
     metrics = obs.get
     source_rows = int(metrics["rows"])
     stored_rows = stored.count()

@@ -44,9 +44,19 @@ class Lakehouse:
     def name(self, database: str, table: str) -> str:
         return f"`{database}`.`{table}`"
 
-    def overwrite(self, df: DataFrame, database: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace a table's rows and schema; returns the stored table."""
+    def overwrite(self, df: DataFrame, database: str, table: str, partition_by: list[str] | None = None,
+                  keep_schema: bool = False) -> DataFrame:
+        """Replace a table's rows (and schema); returns the stored table.
+
+        With ``keep_schema`` an existing table's schema must equal the new
+        rows' schema, so a changed input cannot silently retype a table.
+        """
         self.ensure_database(database)
+        if keep_schema and self.exists(database, table):
+            current = self.spark.table(self.name(database, table)).schema
+            if [(f.name, f.dataType) for f in current] != [(f.name, f.dataType) for f in df.schema]:
+                raise ValueError(f"schema of {database}.{table} would change: {current.simpleString()} "
+                                 f"-> {df.schema.simpleString()}")
         writer = df.write.mode("overwrite").format(self.fmt).option("path", self.location(database, table))
         if partition_by:
             writer = writer.partitionBy(*partition_by)

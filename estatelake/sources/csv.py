@@ -34,3 +34,13 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) ->
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return raw.select(*cols)
+
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read CSV files with a header: under ``schema`` (bound by header name) or, without one,
+    with types inferred from the data (an extra pass over the files)."""
+    if schema is not None:
+        return read_csv_by_header(spark, path, schema)
+    return (spark.read.option("header", True).option("inferSchema", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))

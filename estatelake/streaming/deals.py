@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from estatelake.functions import calendar_parts, normalize_text
 from estatelake.operators.cleaners import deal_rules
 from estatelake.operators.rows import keep_valid
-from estatelake.plans.layers import with_audit_columns
+from estatelake.plans.layers import audit_columns
 from estatelake.schemas import DEALS
 from estatelake.sources.catalog import Lakehouse
 from estatelake.streaming.common import register_table, start
@@ -64,7 +64,7 @@ def ingest_deal_files(spark: SparkSession, landing_dir: str, lake: Lakehouse, ch
                           F.col("_metadata.file_name").alias("source_file"),
                           F.lit("bronze").alias("layer"))
     location = register_table(spark, lake, lake.bronze, "bronze_deals",
-                              with_audit_columns(spark.createDataFrame([], DEALS), "", None))
+                              audit_columns(spark.createDataFrame([], DEALS), "", None))
     writer = (stored.writeStream.format(lake.fmt).outputMode("append")
               .option("path", location).option("checkpointLocation", checkpoint)
               .queryName("ingest_bronze_deals_files"))
