@@ -8,11 +8,12 @@ a commission are the other deals of the same agent, scored by the
 z-score of the commission-to-price ratio.  Groups smaller than
 ``min_group`` or without spread give no score and no flag.
 
-The group statistics are one-pass mergeable aggregates (count, mean,
-standard deviation), joined back to the deals.  The statistics tables
-hold one row per group; they are broadcast only after their size has
-been checked, so a hot group (an agent with a tenth of all deals) never
-concentrates the fact rows in one task.
+The group statistics are mergeable aggregates (count, mean, standard
+deviation) computed for both groupings in one pass with grouping sets,
+then joined back to the deals.  The statistics table holds one row per
+group; it is broadcast only after its size has been checked, so a hot
+group (an agent with a tenth of all deals) never concentrates the fact
+rows in one task.
 """
 
 from __future__ import annotations
@@ -25,14 +26,6 @@ from estatelake.operators.sizing import broadcast_if_bounded
 MAX_BROADCAST_GROUPS = 1_000_000
 
 
-def _group_stats(df: DataFrame, keys: list[str], value: str, prefix: str) -> DataFrame:
-    return df.groupBy(*keys).agg(
-        F.count(value).alias(f"{prefix}_n"),
-        F.avg(value).alias(f"{prefix}_mean"),
-        F.stddev_samp(value).alias(f"{prefix}_std"),
-    )
-
-
 def _zscore(value: str, prefix: str, min_group: int) -> F.Column:
     ok = (F.col(f"{prefix}_n") >= min_group) & (F.col(f"{prefix}_std") > 0)
     return F.when(ok, (F.col(value) - F.col(f"{prefix}_mean")) / F.col(f"{prefix}_std"))
@@ -47,15 +40,26 @@ def deal_anomalies(fact: DataFrame, threshold: float = 3.0, min_group: int = 20)
         F.try_divide(F.col("commission_amount"), F.col("deal_price")).alias("commission_ratio"),
     )
     price_keys, agent_keys = ["property_type", "city"], ["agent_id"]
-    price_stats = broadcast_if_bounded(_group_stats(base, price_keys, "log_price", "p"), MAX_BROADCAST_GROUPS)
-    agent_stats = broadcast_if_bounded(_group_stats(base, agent_keys, "commission_ratio", "c"), MAX_BROADCAST_GROUPS)
+    # Both groupings in one aggregate pass over the deals (grouping sets), stored once.
+    stats = base.groupingSets([price_keys, agent_keys], *price_keys, *agent_keys).agg(
+        F.grouping_id().alias("gid"),
+        F.count("log_price").alias("p_n"), F.avg("log_price").alias("p_mean"),
+        F.stddev_samp("log_price").alias("p_std"),
+        F.count("commission_ratio").alias("c_n"), F.avg("commission_ratio").alias("c_mean"),
+        F.stddev_samp("commission_ratio").alias("c_std"),
+    )
+    stats = broadcast_if_bounded(stats, MAX_BROADCAST_GROUPS)
+    price_gid, agent_gid = 1, 6  # grouping_id bits mark the columns left out of each set
+    price_stats = stats.filter(F.col("gid") == price_gid).select(*price_keys, "p_n", "p_mean", "p_std")
+    agent_stats = stats.filter(F.col("gid") == agent_gid).select(*agent_keys, "c_n", "c_mean", "c_std")
 
     def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        right = right.withColumnsRenamed({k: f"__stat_{k}" for k in keys})
         cond = None
         for k in keys:
-            eq = left[k].eqNullSafe(right[k])
+            eq = F.col(k).eqNullSafe(F.col(f"__stat_{k}"))
             cond = eq if cond is None else cond & eq
-        return left.join(right, cond, "left").drop(*[right[k] for k in keys])
+        return left.join(right, cond, "left").drop(*[f"__stat_{k}" for k in keys])
 
     scored = null_safe_join(null_safe_join(base, price_stats, price_keys), agent_stats, agent_keys)
     price_z = _zscore("log_price", "p", min_group)

@@ -10,11 +10,12 @@ to the caller, except for the top-k reports, where it is the feature.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelake.functions import round_half_up
 from estatelake.operators.cleaners import UNKNOWN
+from estatelake.operators.ordering import global_rank, running_sum
 from estatelake.operators.sizing import broadcast_if_bounded
 
 
@@ -65,12 +66,11 @@ def _mean_ratio() -> F.Column:
 def top_agents(fact: DataFrame) -> DataFrame:
     """Every agent's total commission with a global rank (ties share a rank and leave a gap).
 
-    The rank window has no partition key, but its input is one row per
-    agent, already reduced by a partial aggregate.
+    The rank is computed over range-partitioned slices of the per-agent
+    totals, never by moving all agents into one task.
     """
     totals = fact.groupBy("agent_id").agg(F.sum("commission_amount").alias("total_commission"))
-    w = Window.orderBy(F.col("total_commission").desc_nulls_last())
-    return totals.withColumn("rank", F.rank().over(w).cast("int"))
+    return global_rank(totals, "total_commission", "rank")
 
 
 def top_expensive_properties(fact: DataFrame, n: int = 10) -> DataFrame:
@@ -110,13 +110,11 @@ def buyer_type(fact: DataFrame) -> DataFrame:
 def daily_revenue(fact: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Per (keys, deal_date): the day's deal value and the running value up to that day.
 
-    The window runs over the per-day aggregate, one row per day and key,
-    never over the fact rows themselves.
+    The running sum runs over the per-day aggregate (one row per day and
+    key), in range-partitioned slices, never over the fact rows themselves.
     """
     daily = fact.groupBy(*keys, "deal_date").agg(F.sum("deal_price").alias("daily_revenue"))
-    w = (Window.partitionBy(*keys).orderBy(F.col("deal_date").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return daily.withColumn("running_revenue", F.sum("daily_revenue").over(w))
+    return running_sum(daily, "deal_date", "daily_revenue", "running_revenue", by=keys)
 
 
 def running_revenue(fact: DataFrame, max_broadcast_days: int = 2_000_000) -> DataFrame:
@@ -148,8 +146,7 @@ def monthly_revenue_by_city(fact: DataFrame) -> DataFrame:
 def agent_ranking(fact: DataFrame) -> DataFrame:
     """Agents ranked by deal value within their own agent city (not the deal city)."""
     totals = fact.groupBy("agent_id", "agent_city").agg(F.sum("deal_price").alias("revenue"))
-    w = Window.partitionBy("agent_city").orderBy(F.col("revenue").desc_nulls_last())
-    return totals.withColumn("rank", F.rank().over(w).cast("int"))
+    return global_rank(totals, "revenue", "rank", by=("agent_city",))
 
 
 def revenue_by_property_category(fact: DataFrame) -> DataFrame:
@@ -224,16 +221,15 @@ def premium_buyers(fact: DataFrame, categories: tuple[str, ...] = ("high",)) ->
 def agent_scorecard(fact: DataFrame) -> DataFrame:
     """One row per agent: deals, revenue, commission, global and city ranks, mean ratio.
 
-    One aggregate feeds both ranks, so the fact is scanned and shuffled once.
+    One aggregate feeds both ranks, so the fact is scanned and shuffled once;
+    the ranks run over range-partitioned slices of the per-agent rows.
     """
     totals = agent_totals(fact)
-    by_commission = Window.orderBy(F.col("total_commission").desc_nulls_last())
-    by_city = Window.partitionBy("agent_city").orderBy(F.col("revenue").desc_nulls_last())
-    return totals.select(
+    ranked = global_rank(totals, "total_commission", "commission_rank")
+    ranked = global_rank(ranked, "revenue", "city_rank", by=("agent_city",))
+    return ranked.select(
         "agent_id", "agent_city", "deals", "revenue", "total_commission",
-        F.rank().over(by_commission).cast("int").alias("commission_rank"),
-        F.rank().over(by_city).cast("int").alias("city_rank"),
-        _mean_ratio().alias("avg_commission_ratio"),
+        "commission_rank", "city_rank", _mean_ratio().alias("avg_commission_ratio"),
     )
 
 

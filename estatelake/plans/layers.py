@@ -10,6 +10,7 @@ table.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,16 @@ def audit_columns(df: DataFrame, source_file: str, at: dt.datetime, layer: str =
     })
 
 
+def concurrently(fn, items: list, max_workers: int = 4) -> list:
+    """Run ``fn`` over independent items as concurrent Spark jobs; results keep the items' order.
+
+    Each call submits its own jobs; running them side by side keeps the
+    cluster busy while small tables are written.
+    """
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        return list(pool.map(fn, items))
+
+
 def run_time() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -83,10 +94,13 @@ def ingest_table(lake: Lakehouse, df: DataFrame, input_name: str, key: str | Non
                             bronze_table_name(input_name), keep_schema=True)
     metrics = obs.get
     source_rows = int(metrics["rows"])
-    stored_rows = stored.count()
-    dup_keys = None
-    if key is not None:
-        dup_keys = quality.duplicate_keys(stored, key).count()
+    if key is None:
+        stored_rows, dup_keys = stored.count(), None
+    else:
+        # One keyed aggregate gives both the stored row count and the repeated keys.
+        per_key = stored.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        totals = per_key.agg(F.sum("n").alias("rows"), F.count_if(F.col("n") > 1).alias("dups")).collect()[0]
+        stored_rows, dup_keys = int(totals["rows"] or 0), int(totals["dups"])
     report = {
         "table_name": input_name,
         "source_rows": source_rows,
@@ -103,10 +117,13 @@ def ingest_bronze_all(spark: SparkSession, source_dir: str, lake: Lakehouse | No
     """Load all seven raw inputs into bronze and report counts, NULL columns and repeated keys."""
     lake = lake or Lakehouse(spark)
     at = at or run_time()
-    reports = []
-    for name, (_, key) in INPUTS.items():
-        _, report = ingest_table(lake, read_input(spark, source_dir, name), name, key, at)
-        reports.append(report)
+    lake.ensure_database(lake.bronze)
+
+    def ingest(item):
+        name, (_, key) = item
+        return ingest_table(lake, read_input(spark, source_dir, name), name, key, at)[1]
+
+    reports = concurrently(ingest, list(INPUTS.items()))
     return spark.createDataFrame([tuple(r.values()) for r in reports], INGEST_REPORT_SCHEMA)
 
 
@@ -152,7 +169,10 @@ def publish_silver(spark: SparkSession, lake: Lakehouse | None = None, as_of: As
         "agents": cleaners.clean_agents(_bronze_input(lake, "agents")),
         "listings": cleaners.clean_listings(_bronze_input(lake, "listings")),
     }
-    stored = {SILVER_TABLES[n]: lake.overwrite(df, lake.silver, SILVER_TABLES[n]) for n, df in cleaned.items()}
+    lake.ensure_database(lake.silver)
+    written = concurrently(lambda item: lake.overwrite(item[1], lake.silver, SILVER_TABLES[item[0]]),
+                           list(cleaned.items()))
+    stored = {SILVER_TABLES[n]: df for n, df in zip(cleaned, written)}
     fact = build_fact(
         cleaners.clean_deals(_bronze_input(lake, "deals")),
         stored["silver_customers"], stored["silver_properties"],
@@ -166,7 +186,10 @@ def publish_gold(spark: SparkSession, lake: Lakehouse | None = None) -> DataFram
     """Compute the ten saved KPIs from the stored silver fact and write them to gold."""
     lake = lake or Lakehouse(spark)
     fact = lake.table(lake.silver, FACT_TABLE)
-    stored = {name: lake.overwrite(kpi(fact), lake.gold, name) for name, kpi in GOLD_TABLES.items()}
+    lake.ensure_database(lake.gold)
+    written = concurrently(lambda item: lake.overwrite(item[1](fact), lake.gold, item[0]),
+                           list(GOLD_TABLES.items()))
+    stored = dict(zip(GOLD_TABLES, written))
     return _counts(spark, stored)
 
 
