@@ -40,7 +40,7 @@ def _key_names(key: str) -> list[str]:
     return [f"__has_{key}", f"__key_{key}"]
 
 
-def spread_key(key: str, spread_by: str) -> dict[str, Column]:
+def spread_key(key: str, spread_by: str | Column) -> dict[str, Column]:
     """Join-key columns for a foreign key that may be NULL.
 
     The join uses two columns: whether the key is set, and the key itself
@@ -50,7 +50,8 @@ def spread_key(key: str, spread_by: str) -> dict[str, Column]:
     instead of all landing in the one partition of the NULL key.
     """
     has, value = _key_names(key)
-    return {has: F.col(key).isNotNull(), value: F.coalesce(F.col(key), F.col(spread_by))}
+    spread = F.col(spread_by) if isinstance(spread_by, str) else spread_by
+    return {has: F.col(key).isNotNull(), value: F.coalesce(F.col(key), spread.cast("string"))}
 
 
 def dimension_keys(dim: DataFrame, key: str) -> DataFrame:
@@ -108,7 +109,11 @@ def dropped_rows(raw_deals: DataFrame, fact: DataFrame, key: str = "transaction_
     NULL keys never match, so they are always returned.  A rejected copy of
     a key that survived through another row is not returned.
     """
-    return raw_deals.join(fact.select(key), key, "left_anti").select(*DEALS.fieldNames())
+    columns = DEALS.fieldNames()
+    # NULL keys are spread by a hash of the whole row: they still match nothing.
+    raw = raw_deals.withColumns(spread_key(key, F.xxhash64(*columns)))
+    keys = dimension_keys(fact.select(key), key)
+    return raw.join(keys, _key_names(key), "left_anti").select(*columns)
 
 
 def quarantine_rejected_deals(raw_deals: DataFrame) -> DataFrame:

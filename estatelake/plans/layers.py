@@ -236,7 +236,8 @@ def merge_deal_corrections(spark: SparkSession, batch: DataFrame, lake: Lakehous
     fields = INPUTS["deals"][0].fieldNames()
     batch = batch.select(*fields)
     touched = batch.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
-    history = _bronze_input(lake, "deals").join(touched, "transaction_id", "left_semi")
+    history = (_bronze_input(lake, "deals").where(F.col("transaction_id").isNotNull())
+               .join(touched, "transaction_id", "left_semi"))
     rebuilt = build_fact(
         cleaners.clean_deals(history.unionByName(batch.join(touched, "transaction_id", "left_semi"))),
         lake.table(lake.silver, "silver_customers"), lake.table(lake.silver, "silver_properties"),

@@ -89,14 +89,20 @@ def _clean_value(v):
 
 
 def keep_first_row(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per transaction id: keep the smallest valid row seen so far; emit retract/insert deltas on change."""
-    candidates = [tuple(_clean_value(v) for v in row)
-                  for pdf in batches for row in pdf[KEPT_COLUMNS].itertuples(index=False, name=None)]
+    """Per transaction id: keep the smallest valid row seen so far; emit retract/insert deltas on change.
+
+    The new rows are folded into the running minimum batch by batch, so a
+    key with very many rows never has them all in memory at once.
+    """
     old = tuple(_clean_value(v) for v in state.get) if state.exists else None
-    if old is not None:
-        candidates.append(old)
-    best = min(candidates, key=_sort_key)
-    if best == old:
+    best, best_key = old, (_sort_key(old) if old is not None else None)
+    for pdf in batches:
+        for row in pdf[KEPT_COLUMNS].itertuples(index=False, name=None):
+            row = tuple(_clean_value(v) for v in row)
+            key_of_row = _sort_key(row)
+            if best_key is None or key_of_row < best_key:
+                best, best_key = row, key_of_row
+    if best is None or best == old:
         return
     pos = {c: i for i, c in enumerate(KEPT_COLUMNS)}
     rows = []
