@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelake.operators import approx, cleaners, fact as fact_ops, kpis, quality
+from estatelake.operators import approx, cleaners, engagement, fact as fact_ops, kpis, quality
 from estatelake.operators.anomaly import deal_anomalies
 from estatelake.plans.common import AsOf, as_of_column, fact_from_folder
 from estatelake.schemas import INPUTS
@@ -132,3 +132,18 @@ def bronze_quality_profile_all(spark: SparkSession, source_dir: str) -> DataFram
     frames = [quality.keyed_profile(read_input(spark, source_dir, name), name, key)
               for name, (_, key) in INPUTS.items()]
     return quality.union_all(frames)
+
+
+def customer_engagement_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly buyer engagement per segment, from the monthly metrics and the cleaned buyers."""
+    return engagement.customer_engagement_by_month(
+        read_input(spark, source_dir, "customer_monthly_metrics"),
+        cleaners.clean_customers(read_input(spark, source_dir, "customers")))
+
+
+def interaction_funnel_by_property_type(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Views, inquiries, visits, interacting and converted buyers per property type."""
+    return engagement.interaction_funnel_by_property_type(
+        read_input(spark, source_dir, "interactions"),
+        cleaners.clean_property_units(read_input(spark, source_dir, "property_units"), as_of_column(as_of)),
+        fact_from_folder(spark, source_dir, as_of))
