@@ -74,7 +74,8 @@ def concurrently(fn, items: list, max_workers: int = 4) -> list:
 
 
 def run_time() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """The run's start as a time-zone-aware instant (stored as a Spark TIMESTAMP)."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def ingest_table(lake: Lakehouse, df: DataFrame, input_name: str, key: str | None,

@@ -42,8 +42,10 @@ def read_deal_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet"
     """Raw deal files landing in ``landing_dir`` (any depth) as a stream under the declared schema."""
     reader = spark.readStream.schema(DEALS).option("recursiveFileLookup", True)
     if fmt == "csv":
-        reader = reader.option("header", True).option("ignoreLeadingWhiteSpace", False) \
-            .option("ignoreTrailingWhiteSpace", False)
+        # A stream binds the declared schema by position; checking each file's header
+        # against it makes a file with other column order fail instead of misbinding.
+        reader = (reader.option("header", True).option("enforceSchema", False)
+                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.format(fmt).load(landing_dir)
