@@ -24,16 +24,25 @@ def _count_if(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False))).cast("long")
 
 
+def _null_counts(df: DataFrame) -> DataFrame:
+    """One row: the row count and every column's NULL count, from a single aggregate pass."""
+    return df.agg(F.count(F.lit(1)).cast("long").alias("row_count"),
+                  *[_count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)])
+
+
+def _unpivot_counts(counts: DataFrame, columns: list[str]) -> DataFrame:
+    stack = ", ".join(f"'{c}', {i + 1}, n{i}" for i, c in enumerate(columns))
+    return counts.selectExpr(
+        "row_count", f"stack({len(columns)}, {stack}) AS (column_name, position, null_count)"
+    ).select("column_name", F.col("position").cast("int"), F.col("null_count").cast("long"), "row_count")
+
+
 def null_profile(df: DataFrame, only_nonzero: bool = False) -> DataFrame:
     """One row per column: column_name, 1-based position, and its NULL count (one scan).
 
     ``only_nonzero`` keeps just the columns holding at least one NULL.
     """
-    counts = df.agg(*[_count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)])
-    stack = ", ".join(f"'{c}', {i + 1}, n{i}" for i, c in enumerate(df.columns))
-    out = counts.selectExpr(
-        f"stack({len(df.columns)}, {stack}) AS (column_name, position, null_count)"
-    ).select("column_name", F.col("position").cast("int"), F.col("null_count").cast("long"))
+    out = _unpivot_counts(_null_counts(df), df.columns).drop("row_count")
     return out.filter(F.col("null_count") > 0) if only_nonzero else out
 
 
@@ -231,7 +240,7 @@ def keyed_profile(df: DataFrame, table_name: str, key: str | None) -> DataFrame:
 
     One aggregate pass for the counts, one keyed aggregate for repeats.
     """
-    base = null_profile(df).crossJoin(df.agg(F.count(F.lit(1)).cast("long").alias("row_count")))
+    base = _unpivot_counts(_null_counts(df), df.columns)
     if key is None:
         dups = df.sparkSession.range(1).select(F.lit(None).cast("long").alias("duplicate_keys"))
     else:
