@@ -114,15 +114,16 @@ def ingest_table(lake: Lakehouse, df: DataFrame, input_name: str, key: str | Non
 
 
 def ingest_bronze_all(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None,
-                      at: dt.datetime | None = None) -> DataFrame:
-    """Load all seven raw inputs into bronze and report counts, NULL columns and repeated keys."""
+                      at: dt.datetime | None = None, fmt: str = "parquet") -> DataFrame:
+    """Load all seven raw inputs (Parquet or CSV files) into bronze and report counts,
+    NULL columns and repeated keys."""
     lake = lake or Lakehouse(spark)
     at = at or run_time()
     lake.ensure_database(lake.bronze)
 
     def ingest(item):
         name, (_, key) = item
-        return ingest_table(lake, read_input(spark, source_dir, name), name, key, at)[1]
+        return ingest_table(lake, read_input(spark, source_dir, name, fmt), name, key, at)[1]
 
     reports = concurrently(ingest, list(INPUTS.items()))
     return spark.createDataFrame([tuple(r.values()) for r in reports], INGEST_REPORT_SCHEMA)
@@ -195,10 +196,10 @@ def publish_gold(spark: SparkSession, lake: Lakehouse | None = None) -> DataFram
 
 
 def refresh_all_layers(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None,
-                       as_of: AsOf = None) -> DataFrame:
+                       as_of: AsOf = None, fmt: str = "parquet") -> DataFrame:
     """Raw -> bronze -> silver -> gold in order; one row per written table with its layer and count."""
     lake = lake or Lakehouse(spark)
-    bronze = ingest_bronze_all(spark, source_dir, lake)
+    bronze = ingest_bronze_all(spark, source_dir, lake, fmt=fmt)
     silver = publish_silver(spark, lake, as_of)
     gold = publish_gold(spark, lake)
     bronze_counts = bronze.select(F.lit("bronze").alias("layer"),

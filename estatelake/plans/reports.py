@@ -110,11 +110,19 @@ def drop_reasons(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> Da
     return quality.drop_reasons(dropped_rows(spark, source_dir, as_of))
 
 
-def silver_validation_report(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    """The whole silver validation suite in one row."""
+def silver_validation_report(spark: SparkSession, source_dir: str, as_of: AsOf = None,
+                             fail_when_not_ready: bool = False) -> DataFrame:
+    """The whole silver validation suite in one row.
+
+    With ``fail_when_not_ready`` the job raises when the verdict is not
+    'PRODUCTION READY', so a scheduled refresh stops before publishing.
+    """
     raw = read_input(spark, source_dir, "deals")
     fact = fact_from_folder(spark, source_dir, as_of)
-    return quality.silver_validation_report(raw, fact, fact_ops.dropped_rows(raw, fact), as_of_column(as_of))
+    report = quality.silver_validation_report(raw, fact, fact_ops.dropped_rows(raw, fact), as_of_column(as_of))
+    if fail_when_not_ready:
+        quality.assert_ready(report)
+    return report
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,12 +7,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.schemas import INPUTS
+from estatelake.sources.csv import read_csv_by_header
 
 
-def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One raw input stored as ``<source_dir>/<name>.parquet``, typed by its declared schema."""
+def read_input(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One raw input, ``<source_dir>/<name>.parquet`` or ``<name>.csv``, typed by its declared schema.
+
+    CSV inputs (a file or a folder of files with a header) are bound to the
+    schema by header name; a field that does not parse becomes NULL.
+    """
     schema, _ = INPUTS[name]
-    return spark.read.schema(schema).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    path = f"{source_dir.rstrip('/')}/{name}.{fmt}"
+    if fmt == "csv":
+        return read_csv_by_header(spark, path, schema)
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 @dataclass(frozen=True)

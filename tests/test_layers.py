@@ -79,3 +79,23 @@ def test_csv_read_binds_columns_by_header_and_keeps_bad_rows(spark, scratch_dir)
     assert len(rows) == 3
     assert rows[0].deal_price == 100.5 and rows[0].city == " Alpha " and rows[0].payment_mode is None
     assert rows[2].deal_price is None and rows[2].deal_date is None and rows[2].customer_id is None
+
+
+def test_csv_landing_to_gold_equals_parquet_landing(spark, scratch_dir):
+    source = data_dir(SMALL)
+    csv_dir = os.path.join(scratch_dir, "csv_landing")
+    for name in ("deals", "customers", "property_units", "agents", "listings",
+                 "interactions", "customer_monthly_metrics"):
+        (read_input(spark, source, name).write.option("header", True)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("emptyValue", "").csv(os.path.join(csv_dir, f"{name}.csv")))
+    tag = uuid.uuid4().hex[:6]
+    lakes = [Lakehouse(spark, root=os.path.join(scratch_dir, f"lake_{fmt}"), bronze=f"b{fmt}_{tag}",
+                       silver=f"s{fmt}_{tag}", gold=f"g{fmt}_{tag}") for fmt in ("csv", "parquet")]
+    via_csv = layers.refresh_all_layers(spark, csv_dir, lakes[0], as_of="2024-06-30", fmt="csv")
+    via_parquet = layers.refresh_all_layers(spark, source, lakes[1], as_of="2024-06-30")
+    assert sorted(map(tuple, via_csv.collect())) == sorted(map(tuple, via_parquet.collect()))
+    for lake_a, lake_b in [lakes]:
+        for table in layers.GOLD_TABLES:
+            assert normalise(lake_a.table(lake_a.gold, table).collect()) == normalise(
+                lake_b.table(lake_b.gold, table).collect()), table

@@ -91,3 +91,13 @@ def test_validation_report_and_opt_in_gate(spark):
     assert (r.total_rows, r.bronze_rows, r.unmatched_rows, r.null_price_rows, r.city_mismatches) == (1, 2, 1, 1, 1)
     assert r.verdict == "PRODUCTION READY"
     quality.assert_ready(rep)
+
+
+def test_report_job_can_stop_a_run_that_is_not_ready(spark):
+    import pytest
+
+    from estatelake.plans import reports
+    from tests.conftest import data_dir
+
+    with pytest.raises(ValueError, match="not production ready"):
+        reports.silver_validation_report(spark, data_dir("sf0.001"), as_of="2001-01-01", fail_when_not_ready=True)
