@@ -10,6 +10,7 @@ table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from estatelake.operators import cleaners, kpis, quality
 from estatelake.operators.fact import build_fact, dropped_rows, quarantine_rejected_deals
 from estatelake.plans.common import AsOf, as_of_column
-from estatelake.schemas import INPUTS
+from estatelake.schemas import FACT_COLUMNS, INPUTS
 from estatelake.sources.catalog import Lakehouse
 from estatelake.sources.inputs import read_input
 
@@ -33,6 +34,8 @@ SILVER_TABLES = {
     "listings": "silver_listings",
 }
 FACT_TABLE = "silver_real_estate_fact"
+# The stored fact is partitioned by deal month, so merges rewrite only the months they touch.
+FACT_PARTITION = "year_month"
 QUARANTINE_TABLE = "silver_quarantine_deals"
 
 # Gold table name -> KPI computed from the silver fact.
@@ -180,14 +183,30 @@ def publish_silver(spark: SparkSession, lake: Lakehouse | None = None, as_of: As
         stored["silver_customers"], stored["silver_properties"],
         stored["silver_agents"], stored["silver_listings"],
     )
-    stored[FACT_TABLE] = lake.overwrite(fact, lake.silver, FACT_TABLE)
+    stored[FACT_TABLE] = lake.overwrite(_by_month(fact), lake.silver, FACT_TABLE, partition_by=[FACT_PARTITION])
     return _counts(spark, stored)
 
 
+def _by_month(fact: DataFrame) -> DataFrame:
+    """Fact rows range-partitioned by (month, transaction id) for a month-partitioned write.
+
+    Each task then writes few months, so the table gets about one file per
+    task instead of one per task and month, and a busy month is still
+    spread over several tasks.
+    """
+    slices = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return fact.repartitionByRange(slices, FACT_PARTITION, "transaction_id")
+
+
+def read_fact(lake: Lakehouse) -> DataFrame:
+    """The stored silver fact with its columns in fact order."""
+    return lake.table(lake.silver, FACT_TABLE).select(*FACT_COLUMNS)
+
+
 def publish_gold(spark: SparkSession, lake: Lakehouse | None = None) -> DataFrame:
     """Compute the ten saved KPIs from the stored silver fact and write them to gold."""
     lake = lake or Lakehouse(spark)
-    fact = lake.table(lake.silver, FACT_TABLE)
+    fact = read_fact(lake)
     lake.ensure_database(lake.gold)
     written = concurrently(lambda item: lake.overwrite(item[1](fact), lake.gold, item[0]),
                            list(GOLD_TABLES.items()))
@@ -219,7 +238,7 @@ def quarantine_deals(spark: SparkSession, source_dir: str, lake: Lakehouse | Non
 
 def silver_dropped_rows(lake: Lakehouse) -> DataFrame:
     """Stored bronze deals whose key is missing from the stored silver fact."""
-    return dropped_rows(_bronze_input(lake, "deals"), lake.table(lake.silver, FACT_TABLE))
+    return dropped_rows(_bronze_input(lake, "deals"), read_fact(lake))
 
 
 def merge_deal_corrections(spark: SparkSession, batch: DataFrame, lake: Lakehouse | None = None) -> DataFrame:
@@ -228,11 +247,14 @@ def merge_deal_corrections(spark: SparkSession, batch: DataFrame, lake: Lakehous
     For every key the batch touches, the fact row is rebuilt from all raw
     rows of that key (the stored bronze deals plus the batch), with the
     same validity rules and the same choice of surviving row as a full
-    build; keys the batch does not touch keep their rows unchanged.  The
-    result therefore equals a full rebuild on all records, and merging the
-    same batch again changes nothing.  Only touched keys are recomputed;
-    the merged table is written to a fresh folder and swapped in, so the
-    fact is never half-written.
+    build; keys the batch does not touch keep their rows.  The result
+    equals a full rebuild on all records, and merging the same batch again
+    changes nothing.
+
+    Only the months that hold a touched key before or after the merge are
+    rewritten: their new contents go to a fresh folder, and each of those
+    month partitions is then pointed at its new files (or dropped when it
+    ends up empty).  Untouched months are neither read nor written.
     """
     lake = lake or Lakehouse(spark)
     fields = INPUTS["deals"][0].fieldNames()
@@ -244,10 +266,32 @@ def merge_deal_corrections(spark: SparkSession, batch: DataFrame, lake: Lakehous
         cleaners.clean_deals(history.unionByName(batch.join(touched, "transaction_id", "left_semi"))),
         lake.table(lake.silver, "silver_customers"), lake.table(lake.silver, "silver_properties"),
         lake.table(lake.silver, "silver_agents"), lake.table(lake.silver, "silver_listings"),
-    )
-    current = lake.table(lake.silver, FACT_TABLE)
-    merged = current.join(touched, "transaction_id", "left_anti").select(*current.columns).unionByName(rebuilt)
-    return lake.replace_from(merged, lake.silver, FACT_TABLE)
+    ).checkpoint(eager=True)
+    fact = read_fact(lake)
+    # The affected months: one row per calendar month at most.
+    months = sorted(r[FACT_PARTITION] for r in (
+        fact.join(touched, "transaction_id", "left_semi").select(FACT_PARTITION)
+        .union(rebuilt.select(FACT_PARTITION)).distinct().collect()))
+    if not months:
+        return fact
+    kept = fact.where(F.col(FACT_PARTITION).isin(months)).join(touched, "transaction_id", "left_anti")
+    target = f"{lake.location(lake.silver, FACT_TABLE)}__merge_{uuid.uuid4().hex[:12]}"
+    _by_month(kept.unionByName(rebuilt)).write.mode("errorifexists").partitionBy(FACT_PARTITION) \
+        .format(lake.fmt).save(target)
+    written = {r[FACT_PARTITION] for r in spark.read.format(lake.fmt).load(target)
+               .select(FACT_PARTITION).distinct().collect()}
+    table = lake.name(lake.silver, FACT_TABLE)
+    existing = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for month in months:
+        spec = f"PARTITION ({FACT_PARTITION}='{month}')"
+        location = f"{target}/{FACT_PARTITION}={month}"
+        if month in written and month in existing:
+            spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{location}'")
+        elif month in written:
+            spark.sql(f"ALTER TABLE {table} ADD {spec} LOCATION '{location}'")
+        elif month in existing:
+            spark.sql(f"ALTER TABLE {table} DROP {spec}")
+    return read_fact(lake)
 
 
 def publish_silver_from_raw(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None,

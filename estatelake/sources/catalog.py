@@ -10,7 +10,6 @@ warehouse folder, which on a cluster is shared storage.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,20 +71,6 @@ class Lakehouse:
         self.spark.catalog.refreshTable(f"{database}.{table}")
         return self.table(database, table)
 
-    def replace_from(self, df: DataFrame, database: str, table: str) -> DataFrame:
-        """Replace a table with rows that may be computed from the table itself.
-
-        The rows are written to a fresh folder beside the current data and
-        the table is then pointed at it, so the write never deletes files
-        the running query is still reading.
-        """
-        self.ensure_database(database)
-        target = f"{self.location(database, table)}__v{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").format(self.fmt).save(target)
-        self.spark.sql(f"ALTER TABLE {self.name(database, table)} SET LOCATION '{target}'")
-        self.spark.catalog.refreshTable(f"{database}.{table}")
-        return self.table(database, table)
-
     def table(self, database: str, table: str) -> DataFrame:
         """The stored table, with its file listing refreshed (streams may have added files)."""
         self.spark.catalog.refreshTable(f"{database}.{table}")

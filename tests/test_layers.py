@@ -99,3 +99,27 @@ def test_csv_landing_to_gold_equals_parquet_landing(spark, scratch_dir):
         for table in layers.GOLD_TABLES:
             assert normalise(lake_a.table(lake_a.gold, table).collect()) == normalise(
                 lake_b.table(lake_b.gold, table).collect()), table
+
+
+def test_merge_moves_a_key_between_months_and_drops_an_emptied_month(spark, lake):
+    from tests.builders import D, agents, customers, deal, deals, listings, properties
+
+    earlier = deals(spark, [deal(transaction_id="T1", customer_id="C5", deal_date=D(2020, 1, 5)),
+                            deal(transaction_id="T2", deal_date=D(2020, 2, 5))])
+    batch = deals(spark, [deal(transaction_id="T1", customer_id="C1", deal_date=D(2020, 5, 5)),
+                          deal(transaction_id="T3", deal_date=D(2020, 2, 9)),
+                          deal(transaction_id="T2", customer_id="Z", deal_date=D(2020, 7, 1))])
+    at = layers.run_time()
+    layers.ingest_table(lake, earlier, "deals", "transaction_id", at)
+    for name, frame in (("customers", customers), ("property_units", properties),
+                        ("agents", agents), ("listings", listings)):
+        layers.ingest_table(lake, frame(spark, []), name, None, at)
+    layers.publish_silver(spark, lake, as_of="2024-06-30")
+    merged = layers.merge_deal_corrections(spark, batch, lake)
+    got = sorted((r.transaction_id, r.year_month, r.customer_id) for r in merged.collect())
+    # T1's copy from the batch sorts first (C1 < C5) and moves it to May; T2's batch copy sorts after.
+    assert got == [("T1", "2020-05", "C1"), ("T2", "2020-02", "C1"), ("T3", "2020-02", "C1")]
+    months = {r[0] for r in spark.sql(f"SHOW PARTITIONS {lake.silver}.{layers.FACT_TABLE}").collect()}
+    assert months == {"year_month=2020-02", "year_month=2020-05"}
+    again = layers.merge_deal_corrections(spark, batch, lake)
+    assert sorted((r.transaction_id, r.year_month, r.customer_id) for r in again.collect()) == got
