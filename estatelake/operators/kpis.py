@@ -48,7 +48,7 @@ def agent_totals(fact: DataFrame) -> DataFrame:
     agent_city is a function of agent_id in the fact, so this is one row per
     agent.  The shared pre-aggregate of the agent reports.
     """
-    ratio4 = round_half_up(F.col("commission_amount") / F.col("deal_price"), 4)
+    ratio4 = round_half_up(F.try_divide(F.col("commission_amount"), F.col("deal_price")), 4)
     return fact.groupBy("agent_id", "agent_city").agg(
         _rows().alias("deals"),
         F.sum("deal_price").alias("revenue"),
@@ -162,7 +162,7 @@ def sales_by_income_band(fact: DataFrame) -> DataFrame:
 
 def commission_ratio_by_agent(fact: DataFrame) -> DataFrame:
     """Per agent: the mean of commission/price ratios, each rounded half-up to 4 places."""
-    ratio4 = round_half_up(F.col("commission_amount") / F.col("deal_price"), 4)
+    ratio4 = round_half_up(F.try_divide(F.col("commission_amount"), F.col("deal_price")), 4)
     sums = fact.groupBy("agent_id").agg(
         F.sum(ratio4.cast("decimal(20,4)")).alias("ratio_sum"), F.count(ratio4).alias("ratio_count"))
     return sums.select("agent_id", _mean_ratio().alias("avg_commission_ratio"))
