@@ -275,3 +275,47 @@ def kpi_consistency_checks(fact: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
         "fact_revenue", "city_revenue_total", "category_revenue_total", "final_running_revenue",
         consistent.alias("consistent"),
     )
+
+
+def listing_price_realisation(fact: DataFrame) -> DataFrame:
+    """Per property type: how deal prices compare with the property's best listed price.
+
+    Only deals with a matched listing count.  ``mean_realisation`` is the
+    mean of deal_price / listed_price (each rounded half-up to 4 places,
+    summed exactly); ``above_list`` counts deals closed above the listed
+    price.
+    """
+    listed = fact.where(F.col("listed_price").isNotNull() & (F.col("listed_price") > 0))
+    ratio4 = round_half_up(F.try_divide(F.col("deal_price"), F.col("listed_price")), 4)
+    agg = listed.groupBy("property_type").agg(
+        _rows().alias("listed_deals"),
+        F.sum(ratio4.cast("decimal(24,4)")).alias("ratio_sum"),
+        F.count(ratio4).alias("ratio_count"),
+        F.count_if(F.col("deal_price") > F.col("listed_price")).cast("long").alias("above_list"),
+    )
+    return agg.select("property_type", "listed_deals", _mean_ratio().alias("mean_realisation"), "above_list")
+
+
+def agent_listing_workload(listings: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per agent: valid listings handled, those sold, their sold share, and fact deals closed.
+
+    ``listings`` are raw listing rows; a listing counts once per listing_id
+    when it passes the listing rules (non-NULL ids, positive price, days on
+    market not negative).  Agents appear if they handled a listing or
+    closed a deal; NULL agent ids form one row.
+    """
+    valid = listings.where(F.col("listing_id").isNotNull() & F.col("property_id").isNotNull()
+                           & (F.col("listed_price") > 0) & (F.col("days_on_market") >= 0))
+    per_listing = valid.groupBy("agent_id", "listing_id").agg(F.max("sold_flag").alias("sold"))
+    handled = per_listing.groupBy("agent_id").agg(
+        _rows().alias("listings"), F.count_if(F.col("sold") == 1).cast("long").alias("sold_listings"))
+    closed = fact.groupBy("agent_id").agg(_rows().alias("deals"))
+    joined = handled.join(closed, handled["agent_id"].eqNullSafe(closed["agent_id"]), "full")
+    return joined.select(
+        F.coalesce(handled["agent_id"], closed["agent_id"]).alias("agent_id"),
+        F.coalesce(F.col("listings"), F.lit(0)).cast("long").alias("listings"),
+        F.coalesce(F.col("sold_listings"), F.lit(0)).cast("long").alias("sold_listings"),
+        round_half_up(F.try_divide(F.col("sold_listings").cast("double"), F.col("listings").cast("double")), 4)
+        .alias("sold_share"),
+        F.coalesce(F.col("deals"), F.lit(0)).cast("long").alias("deals"),
+    )

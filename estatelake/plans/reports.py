@@ -73,6 +73,7 @@ fastest_selling_category = _kpi(kpis.fastest_selling_category)
 high_value_buyers = _kpi(kpis.high_value_buyers)
 premium_buyers = _kpi(kpis.premium_buyers)
 agent_scorecard = _kpi(kpis.agent_scorecard)
+listing_price_realisation = _kpi(kpis.listing_price_realisation)
 monthly_revenue_by_city = _kpi(kpis.monthly_revenue_by_city)
 running_revenue_by_city = _kpi(kpis.running_revenue_by_city)
 kpi_consistency_checks = _kpi(kpis.kpi_consistency_checks)
@@ -155,3 +156,9 @@ def interaction_funnel_by_property_type(spark: SparkSession, source_dir: str, as
         read_input(spark, source_dir, "interactions"),
         cleaners.clean_property_units(read_input(spark, source_dir, "property_units"), as_of_column(as_of)),
         fact_from_folder(spark, source_dir, as_of))
+
+
+def agent_listing_workload(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Listings handled and sold, and deals closed, per agent."""
+    return kpis.agent_listing_workload(read_input(spark, source_dir, "listings"),
+                                       fact_from_folder(spark, source_dir, as_of))
