@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from estatelake.functions import round_half_up
 from estatelake.operators.cleaners import UNKNOWN
 from estatelake.operators.ordering import global_rank, running_sum
-from estatelake.operators.sizing import broadcast_if_bounded
+from estatelake.operators.sizing import broadcast_if_bounded, materialize
 
 
 def _known_band() -> F.Column:
@@ -244,6 +244,10 @@ def kpi_consistency_checks(fact: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
     def total(df: DataFrame, column: str, name: str) -> DataFrame:
         return df.agg(F.sum(column).alias(name))
 
+    # Seven KPIs read the fact: compute the columns they need once.
+    fact = materialize(fact, ["city", "deal_price", "year_month", "customer_id", "income_band",
+                              "property_category", "deal_date"])
+
     parts = [
         fact.agg(_rows().alias("fact_rows"), F.sum("deal_price").alias("fact_revenue")),
         total(monthly_sales(fact), "total_sales", "monthly_sales_total"),

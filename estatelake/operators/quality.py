@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 
 READY, ATTENTION = "PRODUCTION READY", "NEEDS ATTENTION"
 
+# Fact columns read by the silver validation suite.
+VALIDATION_COLUMNS = (
+    "transaction_id", "customer_id", "property_id", "agent_id", "deal_date", "deal_price",
+    "commission_amount", "home_city", "property_type", "experience_level", "agent_city",
+    "listing_channel", "city_variation_flag",
+)
+
 
 def _pct(part: Column, whole: Column) -> Column:
     return F.round(F.try_divide(F.lit(100.0) * part, whole.cast("double")), 2)

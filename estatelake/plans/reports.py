@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.operators import approx, cleaners, engagement, fact as fact_ops, kpis, quality
 from estatelake.operators.anomaly import deal_anomalies
+from estatelake.operators.sizing import materialize
 from estatelake.plans.common import AsOf, as_of_column, fact_from_folder
 from estatelake.schemas import INPUTS
 from estatelake.sources.inputs import read_input
@@ -119,7 +120,9 @@ def silver_validation_report(spark: SparkSession, source_dir: str, as_of: AsOf =
     'PRODUCTION READY', so a scheduled refresh stops before publishing.
     """
     raw = read_input(spark, source_dir, "deals")
-    fact = fact_from_folder(spark, source_dir, as_of)
+    # The checks read the fact three times (row measures, repeated keys, dropped rows):
+    # compute the columns they need once.
+    fact = materialize(fact_from_folder(spark, source_dir, as_of), list(quality.VALIDATION_COLUMNS))
     report = quality.silver_validation_report(raw, fact, fact_ops.dropped_rows(raw, fact), as_of_column(as_of))
     if fail_when_not_ready:
         quality.assert_ready(report)
