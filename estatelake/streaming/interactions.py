@@ -20,6 +20,7 @@ from estatelake.streaming.common import register_table, start
 
 BRONZE_TABLE = "bronze_interactions"
 DAILY_COUNTS_LOG = "interaction_counts_by_day_updates"
+DAILY_COUNTS_TABLE = "interaction_counts_by_day"
 
 
 def read_interaction_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -113,3 +114,12 @@ def daily_interaction_counts(spark: SparkSession, lake: Lakehouse) -> DataFrame:
         F.max("interactions").alias("interactions"))
     return latest.groupBy("activity_date", "interaction_type").agg(
         F.sum("interactions").cast("long").alias("interactions"))
+
+
+def publish_daily_interaction_counts(spark: SparkSession, lake: Lakehouse) -> DataFrame:
+    """Write the current daily counts to the gold table ``interaction_counts_by_day``.
+
+    Run after a stream run (or on a schedule) to give readers a compact
+    table instead of the update log.
+    """
+    return lake.overwrite(daily_interaction_counts(spark, lake), lake.gold, DAILY_COUNTS_TABLE)
