@@ -45,36 +45,45 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return best_row_per_key(df, keys, order=())
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def best_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool]]) -> DataFrame:
     """One row per key: the first row under ``order``, then the remaining columns in table order.
 
     ``order`` is a list of ``(column, ascending)``; ascending puts NULL
     first, descending puts it last.  A descending column must be numeric
-    (it is negated inside the comparison struct).  Columns keep
-    their original order and types in the output.
+    (it is negated inside the comparison struct).  Columns keep their
+    original order and types in the output.
+
+    The comparison struct and the unpacking are written as single SQL
+    expressions, which keeps the plan the same and its construction cheap.
     """
     columns = df.columns
     ordered = [name for name, _ in order]
     rest = [c for c in columns if c not in keys and c not in ordered]
-    sort_fields = []
+    fields = []
     for i, (name, ascending) in enumerate(order):
         if ascending:
-            sort_fields.append(F.col(name).alias(f"__o{i}"))
+            fields.append(f"{_quote(name)} AS __o{i}")
         else:
             # Highest first, NULL last: the NULL flag sorts false before true.
-            sort_fields.append(F.col(name).isNull().alias(f"__n{i}"))
-            sort_fields.append((-F.col(name)).alias(f"__o{i}"))
-    packed = F.struct(*sort_fields, *[F.col(c) for c in rest], *[F.col(c).alias(f"__v_{c}") for c in ordered])
-    picked = df.groupBy(*keys).agg(F.min(packed).alias(_ROW))
+            fields.append(f"{_quote(name)} IS NULL AS __n{i}")
+            fields.append(f"-{_quote(name)} AS __o{i}")
+    fields += [f"{_quote(c)} AS {_quote(c)}" for c in rest]
+    fields += [f"{_quote(c)} AS {_quote('__v_' + c)}" for c in ordered]
+    packed = F.expr(f"min(struct({', '.join(fields)}))").alias(_ROW)
+    picked = df.groupBy(*keys).agg(packed)
     out = []
     for c in columns:
         if c in keys:
-            out.append(F.col(c))
+            out.append(_quote(c))
         elif c in ordered:
-            out.append(F.col(f"{_ROW}.__v_{c}").alias(c))
+            out.append(f"{_ROW}.{_quote('__v_' + c)} AS {_quote(c)}")
         else:
-            out.append(F.col(f"{_ROW}.{c}").alias(c))
-    return picked.select(*out)
+            out.append(f"{_ROW}.{_quote(c)} AS {_quote(c)}")
+    return picked.selectExpr(*out)
 
 
 def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
