@@ -26,7 +26,12 @@ def run_to_completion(query: StreamingQuery) -> None:
 
 
 def register_table(spark: SparkSession, lake: Lakehouse, database: str, table: str, df: DataFrame) -> str:
-    """Register an (initially empty) Parquet table at its lakehouse location; returns its location."""
+    """Register an (initially empty) Parquet table at its lakehouse location; returns its location.
+
+    A file sink writing there keeps a commit log beside the data, and reads
+    of the table list only committed files, so the table belongs to that
+    stream; batch writes to the same table would be hidden from readers.
+    """
     lake.ensure_database(database)
     location = lake.location(database, table)
     if not lake.exists(database, table):
