@@ -1,10 +1,9 @@
 """Streaming jobs over the web-interaction event log.
 
-Events are read in the order they were received.  Redelivered events are
-identical rows, so a delivery is dropped when an event with the same
-``interaction_id`` (and therefore the same ``received_at``) was already
-seen within the deduplication horizon; the watermark on ``received_at``
-bounds that state.
+Events are read in the order they were received.  A delivery is dropped
+when an event with the same ``interaction_id`` was already seen within
+the deduplication horizon; the watermark on ``received_at`` bounds that
+state, and a redelivery is recognised by its id alone.
 """
 
 from __future__ import annotations
@@ -40,7 +39,7 @@ def deduplicated(events: DataFrame, horizon: str) -> DataFrame:
     """Drop redelivered copies of an event seen within ``horizon`` of receipt time."""
     return (events.withColumn("__received", _event_time("received_at"))
             .withWatermark("__received", horizon)
-            .dropDuplicates(["interaction_id", "__received"])
+            .dropDuplicatesWithinWatermark(["interaction_id"])
             .drop("__received"))
 
 
@@ -75,7 +74,7 @@ def on_time_daily_counts(events: DataFrame, max_delay: str) -> DataFrame:
     on_time = events.filter(~F.coalesce(late, F.lit(True)))
     return (on_time.withColumn("__event", _event_time("interaction_time"))
             .withWatermark("__event", max_delay)
-            .dropDuplicates(["interaction_id", "__event"])
+            .dropDuplicatesWithinWatermark(["interaction_id"])
             .groupBy(F.window("__event", "1 day").alias("__day"),
                      F.to_date("interaction_time").alias("activity_date"),
                      normalize_text("interaction_type").alias("interaction_type"))

@@ -106,3 +106,17 @@ def test_incremental_file_ingest_reads_each_file_once(spark, lake, scratch_dir):
     stored = lake.table(lake.bronze, "bronze_deals")
     assert normalise(stored.select(*raw.columns).collect()) == normalise(raw.collect())
     assert stored.filter("layer <> 'bronze' OR source_file IS NULL").count() == 0
+
+
+def test_redelivery_with_a_later_receipt_time_is_dropped(spark, lake, scratch_dir):
+    landing, checkpoint = _paths(scratch_dir)
+    t0 = dt.datetime(2024, 5, 1, 10, 0, 0)
+    first = {"interaction_id": "I1", "interaction_type": "view", "interaction_time": t0,
+             "received_at": t0 + dt.timedelta(minutes=1)}
+    again = dict(first, received_at=t0 + dt.timedelta(minutes=20))
+    for rows in ([first], [again, {**first, "interaction_id": "I2"}]):
+        _events(spark, rows).write.mode("append").parquet(landing)
+        run_to_completion(interaction_streams.ingest_interactions(spark, landing, lake, checkpoint))
+    stored = interaction_streams.bronze_interactions(lake).collect()
+    assert sorted((r.interaction_id, r.received_at) for r in stored) == [
+        ("I1", t0 + dt.timedelta(minutes=1)), ("I2", t0 + dt.timedelta(minutes=1))]
