@@ -31,3 +31,21 @@ def test_running_revenue_never_moves_fact_rows_into_one_partition(spark):
     plan = plan_of(spark, reports.running_revenue(spark, data_dir("sf0.001")))
     assert "SinglePartition" not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+@pytest.mark.parametrize("name", ["top_expensive_properties", "commission_efficiency"])
+def test_top_k_reports_plan_a_distributed_top_k(spark, name):
+    plan = plan_of(spark, getattr(reports, name)(spark, data_dir("sf0.001")))
+    assert "TakeOrderedAndProject" in plan
+
+
+def test_fact_join_never_shuffles_null_keys_to_one_partition(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(spark, reports.build_fact(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    # Deals are shuffled on the spread keys, which replace a NULL foreign key by the deal's id.
+    assert "hashpartitioning(__key_customer_id" in plan and "hashpartitioning(__key_property_id" in plan
