@@ -49,7 +49,7 @@ def dropped_rows(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> Da
 def _kpi(fn):
     def job(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
         return fn(fact_from_folder(spark, source_dir, as_of))
-    job.__name__ = fn.__name__
+    job.__name__ = job.__qualname__ = fn.__name__
     job.__doc__ = f"{fn.__doc__}\n\n    Computed on the fact built from ``source_dir``."
     return job
 
