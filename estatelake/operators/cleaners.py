@@ -65,8 +65,8 @@ def deal_rules() -> list[tuple[str, Column]]:
 
 
 def _fill_then_normalize(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    df = fill_missing(df, {c: UNKNOWN for c in columns})
-    return df.withColumns({c: normalize_text(c) for c in columns})
+    """NULL becomes 'unknown', then the text is normalised (so a blank value ends up empty)."""
+    return df.withColumns({c: normalize_text(F.coalesce(F.col(c), F.lit(UNKNOWN))) for c in columns})
 
 
 def standardize_deals(df: DataFrame) -> DataFrame:
