@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.llm.tokens import WordEncoder
+from estatelake.llm.tokens import word_encoder
 
 STEPS = 64
 MOST_PARTS = 6
@@ -160,7 +160,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_token: int, window: int
     narrow = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         first_sequence = TaskContext.get().partitionId() << 36
         keys, held, lengths, waiting = [], [], [], 0
 

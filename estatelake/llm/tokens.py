@@ -2,44 +2,90 @@
 
 from __future__ import annotations
 
+import os
+import re
+from functools import lru_cache
+from itertools import chain
+
 import numpy as np
 from tokenizers import Tokenizer
 
+#: Words are encoded in slices: the tokenizer's results take a kilobyte each until their ids are taken out.
+SLICE = 4000
+#: Words that the usual steps before the model only lower-case and part from their punctuation.
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+#: Byte-level models write each byte as a character: printable ones as in Latin-1, the others from 256 on.
+BYTES = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+
+class _Codes(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = code = len(self)
+        return code
+
 
 class WordEncoder:
-    """Encodes texts whose tokenizer never joins characters across a space.
+    """Encodes texts with a tokenizer that drops white space.
 
-    A text's ids are then those of its space-separated words in order, so each
+    A text's ids are then those of its words in order, so each
     distinct word is encoded once and looked up afterwards.  The memory is
-    emptied when it holds more than ``max_words`` words.
+    emptied when it holds more than ``max_words`` words, some 200 bytes each.
+    Plain words go straight to the tokenizer's model, which takes a third of the time,
+    if a trial shows that this tokenizer treats them as expected.
     """
 
-    def __init__(self, path: str, max_words: int = 500_000):
+    def __init__(self, path: str, max_words: int = 1_600_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
+        trial = ["Stone,", "a.", "UNDERSTANDINGLY", "Überstraße.", "garçon"]
+        self.plain = True
+        self.plain = [self._encode([word]) for word in trial] == [[self._encode_fully([word])[0]] for word in trial]
         self._forget()
 
     def _forget(self) -> None:
-        self.codes: dict[str, int] = {}
-        self.ids = np.empty(0, np.uint32)
+        self.codes = _Codes()
+        self.ids = np.empty(0, np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self.starts = np.zeros(1, np.int64)
 
+    def _encode_fully(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        plain = [PLAIN.fullmatch(word) if self.plain else None for word in words]
+        others = iter(self._encode_fully([word for word, match in zip(words, plain, strict=True) if not match]))
+        model = self.tokenizer.model
+        return [[token.id for part in match.groups() if part for token in model.tokenize(part.lower().encode().decode("latin-1").translate(BYTES))]
+                if match else next(others) for match in plain]
+
+    def _learn(self, words: list[str]) -> None:
+        ids, lengths = [self.ids], [self.starts]
+        for at in range(0, len(words), SLICE):
+            encoded = self._encode(words[at : at + SLICE])
+            ids.append(np.fromiter(chain.from_iterable(encoded), self.ids.dtype))
+            lengths.append(lengths[-1][-1] + np.cumsum([len(i) for i in encoded]))
+        self.ids, self.starts = np.concatenate(ids), np.concatenate(lengths)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and how many each text has."""
         if len(self.codes) > self.max_words:
             self._forget()
-        words = [text.split(" ") for text in texts]
-        new = list({w for ws in words for w in ws if w not in self.codes})
-        if new:
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new)), strict=True))
-            self.ids = np.concatenate([self.ids, *(np.array(i, np.uint32) for i in encoded)])
-            ends = self.starts[-1] + np.cumsum([len(i) for i in encoded])
-            self.starts = np.concatenate([self.starts, ends])
-        each = np.array([len(ws) for ws in words], np.int64)
-        codes = np.fromiter((self.codes[w] for ws in words for w in ws), np.int64, int(each.sum()))
+        texts = [text.replace("\n", " ") for text in texts]
+        each = np.array([text.count(" ") + 1 for text in texts], np.int64)
+        known = len(self.codes)
+        codes = np.fromiter(map(self.codes.__getitem__, " ".join(texts).split(" ")), np.int64, int(each.sum()))
+        if len(self.codes) > known:
+            self._learn(list(self.codes)[known:])
         lengths = self.starts[codes + 1] - self.starts[codes]
         before = np.concatenate([[0], np.cumsum(lengths)])
         source = np.arange(before[-1]) + np.repeat(self.starts[codes] - before[:-1], lengths)
         ends = np.cumsum(each)
-        return self.ids[source], before[ends] - before[ends - each]
+        return self.ids[source].astype(np.uint32), before[ends] - before[ends - each]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this process, which remembers words from one task to the next."""
+    return WordEncoder(path)
