@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.operators import cleaners, kpis, quality
-from estatelake.operators.fact import build_fact, dropped_rows, quarantine_rejected_deals
+from estatelake.operators.fact import build_fact, quarantine_rejected_deals
 from estatelake.plans.common import AsOf, as_of_column
 from estatelake.schemas import FACT_COLUMNS, INPUTS
 from estatelake.sources.catalog import Lakehouse
@@ -37,6 +37,8 @@ FACT_TABLE = "silver_real_estate_fact"
 # The stored fact is partitioned by deal month, so merges rewrite only the months they touch.
 FACT_PARTITION = "year_month"
 QUARANTINE_TABLE = "silver_quarantine_deals"
+# Merged batches of deal rows, each stored once beside the bronze deals.
+CORRECTIONS_TABLE = "bronze_deal_corrections"
 
 # Gold table name -> KPI computed from the silver fact.
 GOLD_TABLES = {
@@ -148,6 +150,25 @@ def _bronze_input(lake: Lakehouse, name: str) -> DataFrame:
     return lake.table(lake.bronze, bronze_table_name(name)).select(*schema.fieldNames())
 
 
+def _all_deals(lake: Lakehouse) -> DataFrame:
+    """The stored raw deals with every batch that was merged since."""
+    deals = _bronze_input(lake, "deals")
+    if lake.exists(lake.bronze, CORRECTIONS_TABLE):
+        deals = deals.unionByName(lake.table(lake.bronze, CORRECTIONS_TABLE).drop("batch_id"))
+    return deals
+
+
+def _store_corrections(lake: Lakehouse, batch: DataFrame) -> None:
+    """Keep a batch, once however often it arrives: its id is a checksum of its rows in any order."""
+    row = F.xxhash64(*batch.columns).cast("decimal(38,0)")
+    count, total = batch.agg(F.count("*"), F.sum(row)).first()
+    batch = batch.withColumn("batch_id", F.lit(f"{count}:{total}"))
+    if lake.exists(lake.bronze, CORRECTIONS_TABLE):
+        known = lake.table(lake.bronze, CORRECTIONS_TABLE)
+        batch = known.where(F.col("batch_id") != f"{count}:{total}").unionByName(batch)
+    lake.overwrite(batch, lake.bronze, CORRECTIONS_TABLE)
+
+
 def _counts(spark: SparkSession, stored: dict[str, DataFrame]) -> DataFrame:
     """Row counts of the tables just written, taken now (one job) and returned as a small table.
 
@@ -179,7 +200,7 @@ def publish_silver(spark: SparkSession, lake: Lakehouse | None = None, as_of: As
                            list(cleaned.items()))
     stored = {SILVER_TABLES[n]: df for n, df in zip(cleaned, written)}
     fact = build_fact(
-        cleaners.clean_deals(_bronze_input(lake, "deals")),
+        cleaners.clean_deals(_all_deals(lake)),
         stored["silver_customers"], stored["silver_properties"],
         stored["silver_agents"], stored["silver_listings"],
     )
@@ -236,20 +257,15 @@ def quarantine_deals(spark: SparkSession, source_dir: str, lake: Lakehouse | Non
     return lake.overwrite(rejected, lake.silver, QUARANTINE_TABLE)
 
 
-def silver_dropped_rows(lake: Lakehouse) -> DataFrame:
-    """Stored bronze deals whose key is missing from the stored silver fact."""
-    return dropped_rows(_bronze_input(lake, "deals"), read_fact(lake))
-
-
 def merge_deal_corrections(spark: SparkSession, batch: DataFrame, lake: Lakehouse | None = None) -> DataFrame:
     """Merge a later batch of raw deal rows into the stored silver fact by transaction_id.
 
     For every key the batch touches, the fact row is rebuilt from all raw
-    rows of that key (the stored bronze deals plus the batch), with the
-    same validity rules and the same choice of surviving row as a full
-    build; keys the batch does not touch keep their rows.  The result
-    equals a full rebuild on all records, and merging the same batch again
-    changes nothing.
+    rows of that key (the stored bronze deals and all merged batches, of
+    which this one is stored first), with the same validity rules and the
+    same choice of surviving row as a full build; keys the batch does not
+    touch keep their rows.  The result equals a full rebuild on all
+    records, and merging the same batch again changes nothing.
 
     Only the months that hold a touched key before or after the merge are
     rewritten: their new contents go to a fresh folder, and each of those
@@ -260,10 +276,11 @@ def merge_deal_corrections(spark: SparkSession, batch: DataFrame, lake: Lakehous
     fields = INPUTS["deals"][0].fieldNames()
     batch = batch.select(*fields)
     touched = batch.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
-    history = (_bronze_input(lake, "deals").where(F.col("transaction_id").isNotNull())
+    _store_corrections(lake, batch)
+    history = (_all_deals(lake).where(F.col("transaction_id").isNotNull())
                .join(touched, "transaction_id", "left_semi"))
     rebuilt = build_fact(
-        cleaners.clean_deals(history.unionByName(batch.join(touched, "transaction_id", "left_semi"))),
+        cleaners.clean_deals(history),
         lake.table(lake.silver, "silver_customers"), lake.table(lake.silver, "silver_properties"),
         lake.table(lake.silver, "silver_agents"), lake.table(lake.silver, "silver_listings"),
     ).checkpoint(eager=True)
@@ -291,6 +308,7 @@ def merge_deal_corrections(spark: SparkSession, batch: DataFrame, lake: Lakehous
             spark.sql(f"ALTER TABLE {table} ADD {spec} LOCATION '{location}'")
         elif month in existing:
             spark.sql(f"ALTER TABLE {table} DROP {spec}")
+    lake.forget(lake.silver, FACT_TABLE)
     return read_fact(lake)
 
 

@@ -1,23 +1,37 @@
 """Catalog tables of the three layers.
 
 A ``Lakehouse`` names a root folder and the bronze, silver and gold
-databases.  Tables are stored as Parquet (or another file format) at
-``<root>/<database>.db/<table>`` and registered in the session catalog,
-so later layers read them with ``spark.table`` and get column pruning
-and filter pushdown on the scan.  The root defaults to the session's
-warehouse folder, which on a cluster is shared storage.
+databases.  Each write of a table goes to a new folder beneath
+``<root>/<database>.db/<table>``, as Parquet or another file format; the
+catalog entry is pointed at it once the write has succeeded.  A version's
+files never change, so readers and other runs keep what they read, and a
+failed write leaves the table as it was.  The root defaults to the
+session's warehouse folder, which on a cluster is shared storage.
 """
 
 from __future__ import annotations
 
+import threading
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Runs of one process take turns at changing catalog entries.
+_SWITCH = threading.Lock()
+
+
 @dataclass
 class Lakehouse:
+    """The tables of the three layers, as one run sees them.
+
+    A table that this object has written reads as the version it wrote,
+    whatever other runs store meanwhile; any other table reads as the
+    catalog has it.
+    """
+
     spark: SparkSession
     root: str | None = None
     bronze: str = "bronze"
@@ -25,6 +39,7 @@ class Lakehouse:
     gold: str = "gold"
     fmt: str = "parquet"
     _created: set = field(default_factory=set, repr=False)
+    _written: dict = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         if self.root is None:
@@ -56,23 +71,32 @@ class Lakehouse:
             if [(f.name, f.dataType) for f in current] != [(f.name, f.dataType) for f in df.schema]:
                 raise ValueError(f"schema of {database}.{table} would change: {current.simpleString()} "
                                  f"-> {df.schema.simpleString()}")
-        writer = df.write.mode("overwrite").format(self.fmt).option("path", self.location(database, table))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.name(database, table))
-        self.spark.catalog.refreshTable(f"{database}.{table}")
+        target = f"{self.location(database, table)}/version-{uuid.uuid4().hex}"
+        df.write.partitionBy(*partition_by or []).format(self.fmt).save(target)
+        self._switch(database, table, target, df, partition_by)
+        self._written[database, table] = target, df.schema
         return self.table(database, table)
 
-    def append(self, df: DataFrame, database: str, table: str) -> DataFrame:
-        """Append rows to a table, creating it on first use; returns the stored table."""
-        self.ensure_database(database)
-        (df.write.mode("append").format(self.fmt).option("path", self.location(database, table))
-         .saveAsTable(self.name(database, table)))
-        self.spark.catalog.refreshTable(f"{database}.{table}")
-        return self.table(database, table)
+    def _switch(self, database: str, table: str, target: str, df: DataFrame, partition_by: list[str] | None) -> None:
+        """Point the catalog entry at a finished version; the files of earlier ones stay."""
+        name = self.name(database, table)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        with _SWITCH:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {self.fmt} {partitions} LOCATION '{target}'")
+            if partition_by:
+                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+    def forget(self, database: str, table: str) -> None:
+        """Read a table as the catalog has it again, after changing its partitions there."""
+        self._written.pop((database, table), None)
 
     def table(self, database: str, table: str) -> DataFrame:
-        """The stored table, with its file listing refreshed (streams may have added files)."""
+        """The version this run wrote, or the catalog's, with its file listing refreshed (streams may have added files)."""
+        if (database, table) in self._written:
+            target, schema = self._written[database, table]
+            return self.spark.read.schema(schema).format(self.fmt).load(target)
         self.spark.catalog.refreshTable(f"{database}.{table}")
         return self.spark.table(self.name(database, table))
 
