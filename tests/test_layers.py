@@ -10,8 +10,9 @@ from estatelake.plans import layers
 from estatelake.plans.common import fact_from_folder
 from estatelake.schemas import DEALS
 from estatelake.sources.catalog import Lakehouse, layer_inventory, lineage_query
-from estatelake.sources.csv import read_csv_by_header
+from estatelake.sources.csv import csv_scan, read_csv_by_header
 from estatelake.sources.inputs import read_input
+from tests.builders import deal, deals
 from tests.compare import normalise
 from tests.conftest import data_dir
 
@@ -51,17 +52,17 @@ def test_refresh_twice_gives_identical_tables_and_report(spark, lake):
 
 def test_merge_equals_full_rebuild_and_is_idempotent(spark, lake):
     source = data_dir(SMALL)
-    deals = read_input(spark, source, "deals")
+    raw_deals = read_input(spark, source, "deals")
     early = F.col("deal_date").isNull() | (F.col("deal_date") < F.lit("2024-01-01").cast("date"))
     at = layers.run_time()
-    layers.ingest_table(lake, deals.filter(early), "deals", "transaction_id", at)
+    layers.ingest_table(lake, raw_deals.filter(early), "deals", "transaction_id", at)
     for name in ("customers", "property_units", "agents", "listings"):
         layers.ingest_table(lake, read_input(spark, source, name), name, None, at)
     layers.publish_silver(spark, lake, as_of="2024-06-30")
-    merged = normalise(layers.merge_deal_corrections(spark, deals.filter(~early), lake).collect())
+    merged = normalise(layers.merge_deal_corrections(spark, raw_deals.filter(~early), lake).collect())
     full = normalise(fact_from_folder(spark, source, "2024-06-30").collect())
     assert merged == full
-    assert normalise(layers.merge_deal_corrections(spark, deals.filter(~early), lake).collect()) == full
+    assert normalise(layers.merge_deal_corrections(spark, raw_deals.filter(~early), lake).collect()) == full
 
 
 def test_csv_read_binds_columns_by_header_and_keeps_bad_rows(spark, scratch_dir):
@@ -123,3 +124,50 @@ def test_merge_moves_a_key_between_months_and_drops_an_emptied_month(spark, lake
     assert months == {"year_month=2020-02", "year_month=2020-05"}
     again = layers.merge_deal_corrections(spark, batch, lake)
     assert sorted((r.transaction_id, r.year_month, r.customer_id) for r in again.collect()) == got
+
+
+def test_a_run_keeps_reading_what_it_wrote(spark, lake, scratch_dir):
+    other = Lakehouse(spark, root=lake.root, bronze=lake.bronze, silver=lake.silver, gold=lake.gold)
+    one = lake.overwrite(spark.range(5), lake.bronze, "t")
+    two = other.overwrite(spark.range(7), lake.bronze, "t")
+    assert (one.count(), two.count()) == (5, 7)
+    assert lake.table(lake.bronze, "t").count() == 5
+    assert spark.table(f"{lake.bronze}.t").count() == 7
+
+
+def test_two_refreshes_at_once_do_not_disturb_each_other(spark, lake):
+    other = Lakehouse(spark, root=lake.root, bronze=lake.bronze, silver=lake.silver, gold=lake.gold)
+    runs = layers.concurrently(lambda own: sorted(map(tuple, layers.refresh_all_layers(
+        spark, data_dir(SMALL), own, as_of="2024-06-30").collect())), [lake, other])
+    assert runs[0] == runs[1] and len(runs[0]) == 22
+
+
+def test_successive_merges_equal_a_full_rebuild(spark, lake):
+    at = layers.run_time()
+    for name in ("customers", "property_units", "agents", "listings"):
+        layers.ingest_table(lake, read_input(spark, data_dir(SMALL), name), name, None, at)
+    first = [deal(transaction_id="T0")]
+    batches = [[deal(transaction_id="T1", customer_id="C1"), deal(transaction_id="T2")],
+               [deal(transaction_id="T1", customer_id="C9"), deal(transaction_id="T2", deal_price=None)]]
+    layers.ingest_table(lake, deals(spark, first), "deals", "transaction_id", at)
+    layers.publish_silver(spark, lake, as_of="2024-06-30")
+    for batch in [*batches, batches[0], batches[1]]:
+        fact = layers.merge_deal_corrections(spark, deals(spark, batch), lake)
+    merged = normalise(fact.collect())
+    assert sorted((r.transaction_id, r.customer_id) for r in fact.collect()) == [("T0", "C1"), ("T1", "C1"), ("T2", "C1")]
+    layers.publish_silver(spark, lake, as_of="2024-06-30")
+    assert normalise(layers.read_fact(lake).collect()) == merged
+
+
+def test_csv_files_with_different_column_orders_and_bad_fields(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "csv files")
+    os.makedirs(folder)
+    for name, text in {"a.csv": "transaction_id,city,deal_date,deal_price\nT1, Rome,2020-01-02,12.5\nT2,,2020,12d\n",
+                       "b.csv": "city,deal_price,transaction_id\nOslo,1e3,TX3\n"}.items():
+        with open(os.path.join(folder, name), "w") as file:
+            file.write(text)
+    rows = read_csv_by_header(spark, folder, DEALS).orderBy("transaction_id").collect()
+    assert [(r.transaction_id, r.city, str(r.deal_date), r.deal_price) for r in rows] == [
+        ("T1", " Rome", "2020-01-02", 12.5), ("T2", None, "None", None), ("TX3", "Oslo", "None", 1000.0)]
+    inferred = csv_scan(spark, os.path.join(folder, "b.csv"))
+    assert inferred.dtypes == [("city", "string"), ("deal_price", "double"), ("transaction_id", "string")]
