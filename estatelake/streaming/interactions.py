@@ -1,9 +1,7 @@
 """Streaming jobs over the web-interaction event log.
 
-Events are read in the order they were received.  A delivery is dropped
-when an event with the same ``interaction_id`` was already seen within
-the deduplication horizon; the watermark on ``received_at`` bounds that
-state, and a redelivery is recognised by its id alone.
+Events may land in any order and be delivered again at any time; a
+redelivery is recognised by its ``interaction_id``.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from estatelake.functions import normalize_text
 from estatelake.schemas import INTERACTIONS
 from estatelake.sources.catalog import Lakehouse
-from estatelake.streaming.common import register_table, start
+from estatelake.streaming.common import start
 
 BRONZE_TABLE = "bronze_interactions"
 DAILY_COUNTS_LOG = "interaction_counts_by_day_updates"
@@ -35,31 +33,40 @@ def _event_time(column: str) -> F.Column:
     return F.col(column).cast("timestamp")
 
 
-def deduplicated(events: DataFrame, horizon: str) -> DataFrame:
-    """Drop redelivered copies of an event seen within ``horizon`` of receipt time."""
-    return (events.withColumn("__received", _event_time("received_at"))
-            .withWatermark("__received", horizon)
-            .dropDuplicatesWithinWatermark(["interaction_id"])
-            .drop("__received"))
-
-
 def ingest_interactions(spark: SparkSession, landing_dir: str, lake: Lakehouse, checkpoint: str,
-                        horizon: str = "1 day", trigger: dict | None = None) -> StreamingQuery:
-    """Append each distinct event once to ``bronze_interactions``, all seven columns unchanged.
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Store each event once in ``bronze_interactions``, all seven columns unchanged, however late it lands.
 
-    The file sink commits each micro-batch atomically in its own log, so a
-    restart from ``checkpoint`` neither loses nor repeats a batch.
+    Copies of an event share their receipt time, so a micro-batch is compared
+    with the stored events of its own receipt dates only.  The table is
+    partitioned by receipt date and batch; a batch that is run again after a
+    failure replaces its own partitions and is not compared with them.
     """
-    events = deduplicated(read_interaction_stream(spark, landing_dir), horizon)
-    location = register_table(spark, lake, lake.bronze, BRONZE_TABLE, events)
-    writer = (events.writeStream.format(lake.fmt).outputMode("append")
-              .option("path", location).option("checkpointLocation", checkpoint)
-              .queryName(f"ingest_{BRONZE_TABLE}"))
+    fields = INTERACTIONS.fieldNames()
+    lake.ensure_database(lake.bronze)
+    table = lake.name(lake.bronze, BRONZE_TABLE)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in INTERACTIONS)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, received_date date, batch_id bigint) USING {lake.fmt} "
+              f"PARTITIONED BY (received_date, batch_id) LOCATION '{lake.location(lake.bronze, BRONZE_TABLE)}'")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        events = (batch.dropDuplicates(["interaction_id"])
+                  .select(*fields, F.to_date("received_at").alias("received_date"), F.lit(batch_id).alias("batch_id")))
+        dates = [r[0] for r in events.select("received_date").distinct().collect()]
+        stored = (batch.sparkSession.table(table)
+                  .where(F.col("received_date").isin(dates) & (F.col("batch_id") != batch_id)).select("interaction_id"))
+        new = events.join(stored, "interaction_id", "left_anti").select(events.columns).checkpoint()
+        # The stream has a session of its own, so the setting stays there.
+        batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        new.write.insertInto(table, overwrite=True)
+
+    writer = (read_interaction_stream(spark, landing_dir).writeStream.foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint).queryName(f"ingest_{BRONZE_TABLE}"))
     return start(writer, trigger)
 
 
 def bronze_interactions(lake: Lakehouse) -> DataFrame:
-    return lake.table(lake.bronze, BRONZE_TABLE)
+    return lake.table(lake.bronze, BRONZE_TABLE).select(*INTERACTIONS.fieldNames())
 
 
 def on_time_daily_counts(events: DataFrame, max_delay: str) -> DataFrame:

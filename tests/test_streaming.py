@@ -73,6 +73,21 @@ def test_interaction_ingest_drops_redeliveries_across_restarts(spark, lake, scra
     assert {len(r.notes) for r in stored.collect()} == {5000, 1}
 
 
+def test_interaction_ingest_keeps_events_that_land_out_of_order(spark, lake, scratch_dir):
+    landing, checkpoint = _paths(scratch_dir)
+
+    def event(day):
+        at = dt.datetime(2024, 5, day, 10)
+        return {"interaction_id": f"I{day}", "interaction_time": at, "received_at": at}
+
+    for days in ([10], [5], [11], [5, 10, 1]):
+        _events(spark, [event(d) for d in days]).write.mode("append").parquet(landing)
+        run_to_completion(interaction_streams.ingest_interactions(spark, landing, lake, checkpoint))
+    stored = interaction_streams.bronze_interactions(lake)
+    assert stored.columns == INTERACTIONS.fieldNames()
+    assert sorted(r.interaction_id for r in stored.collect()) == ["I1", "I10", "I11", "I5"]
+
+
 def test_daily_counts_exclude_late_events_and_count_ids_once(spark, lake, scratch_dir):
     landing, checkpoint = _paths(scratch_dir)
     day = dt.datetime(2024, 5, 1, 23, 0, 0)
