@@ -137,6 +137,32 @@ def _compare_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
              pa.array(anchor[some].astype(np.int64), mask=~first[some])], ["key", "start", "strings", "anchor"])
 
 
+def _sort_suffixes(signs: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes in order, and the row of each; all must differ within ``longest`` signs.
+
+    The known length doubles each time, and only suffixes that are still tied are sorted again.
+    """
+    known = 4 if signs.max() < 1 << 15 else 1
+    padded, pair = np.append(signs, np.zeros(known, np.int64)), signs
+    for k in range(1, known):
+        pair = pair << 15 | padded[k : k + len(signs)]
+    rows = np.arange(len(signs))
+    suffixes, rank = rows.copy(), np.zeros(len(signs), np.int64)
+    while len(rows):
+        order = np.argsort(pair)
+        pair, own = pair[order], suffixes[rows][order]
+        new = np.append(True, pair[1:] != pair[:-1])
+        suffixes[rows] = own
+        rank[own] = rows[np.flatnonzero(new)[np.cumsum(new) - 1]]
+        if known >= longest:
+            break
+        rows = rows[~(new & np.append(new[1:], True))]
+        own = suffixes[rows]
+        pair = rank[own] * len(signs) + rank[np.minimum(own + known, len(signs) - 1)]
+        known *= 2
+    return suffixes, rank
+
+
 def common_prefix_groups(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions in the joined texts, and for each the number of its group of equal ``length`` bytes; no single ones."""
     sizes = np.array([len(t) + 1 for t in texts])
@@ -144,23 +170,16 @@ def common_prefix_groups(texts: list[bytes], length: int) -> tuple[np.ndarray, n
     # Each text ends in a sign of its own, so no two suffixes are equal.
     signs = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + len(texts)
     signs[ends] = np.arange(len(texts))
-    rank, n, known = np.unique(signs, return_inverse=True)[1], len(signs), 1
-    while known < sizes.max():
-        pair = rank * n
-        pair[:-known] += rank[known:]
-        order = np.argsort(pair, kind="stable")
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.diff(pair[order], prepend=pair[order[0]]) != 0)
-        known *= 2
-    suffixes = np.argsort(rank)
-    follows = rank[(suffixes + 1) % n]  # the row of a suffix without its first sign
+    suffixes, rank = _sort_suffixes(signs, sizes.max())
+    follows = rank[(suffixes + 1) % len(signs)]  # the row of a suffix without its first sign
     starts = np.diff(signs[suffixes], prepend=-1) != 0  # where an interval with one common sign starts
     open_ = np.flatnonzero(~starts)
+    above, below = follows[open_ - 1], follows[open_]
     for _ in range(length - 1):
-        interval = np.cumsum(starts)
-        apart = interval[follows[open_]] != interval[follows[open_ - 1]]
+        interval = np.cumsum(starts, dtype=np.int32)
+        apart = interval[above] != interval[below]
         starts[open_[apart]] = True
-        open_ = open_[~apart]
+        open_, above, below = open_[~apart], above[~apart], below[~apart]
     group = np.cumsum(starts)
     members = np.union1d(open_, open_ - 1)
     return suffixes[members], group[members]
