@@ -1,6 +1,6 @@
 """Approximate aggregates with stated error bounds, for cheap exploration at scale.
 
-Both are mergeable sketches (HyperLogLog++ and Greenwald-Khanna), so they
+Both are mergeable sketches (HyperLogLog and Greenwald-Khanna), so they
 aggregate partially on the map side like any other aggregate and a hot
 group costs no more than a cold one.
 """
@@ -10,16 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch: a 5% error is five deviations away.
-DISTINCT_RSD = 0.01
+# Bits that choose a register of the distinct-count sketch: with 14, its standard error is 0.65%, and small counts are exact.
+DISTINCT_BITS = 14
 # Quantile sketch accuracy: rank error at most 1/accuracy of the group's size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_buyers_by_city(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_buyers_by_city(fact: DataFrame, bits: int = DISTINCT_BITS) -> DataFrame:
     """Estimated number of distinct non-NULL buyers per deal city (orphan ids count)."""
     return fact.groupBy("city").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("long").alias("approx_buyers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", bits)).cast("long").alias("approx_buyers"))
 
 
 def approx_price_quantiles_by_type(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

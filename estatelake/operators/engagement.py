@@ -10,7 +10,7 @@ snapshot.  Every step is a keyed aggregate that combines on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelake.functions import normalize_text, ratio
@@ -45,13 +45,18 @@ def customer_engagement_by_month(metrics: DataFrame, customers: DataFrame) -> Da
     """Per (month, buyer segment): active buyers, visits, inquiries, saved listings and inquiries per visit.
 
     ``customers`` is the cleaned buyer table; buyers missing from it are
-    counted in segment 'unknown'.
+    counted in segment 'unknown'.  Activity without a buyer id adds to the
+    sums of that segment, row by row, but not to its buyers.
     """
+    nobody = (metrics.where(F.col("customer_id").isNull())
+              .select("customer_id", normalize_year_month("year_month").alias("year_month"),
+                      "visits", "inquiries", "saved_listings", F.lit(None).cast("string").alias("segment"))
+              .where(F.col("year_month").isNotNull()))
     per_buyer = clean_monthly_metrics(metrics).join(
-        customers.select("customer_id", "segment"), "customer_id", "left")
+        customers.select("customer_id", "segment"), "customer_id", "left").unionByName(nobody)
     segment = F.coalesce(F.col("segment"), F.lit(UNKNOWN)).alias("segment")
     totals = per_buyer.groupBy("year_month", segment).agg(
-        F.count(F.lit(1)).alias("buyers"),
+        F.count("customer_id").alias("buyers"),
         F.sum("visits").cast("long").alias("visits"),
         F.sum("inquiries").cast("long").alias("inquiries"),
         F.sum("saved_listings").cast("long").alias("saved_listings"))
@@ -83,3 +88,39 @@ def interaction_funnel_by_property_type(interactions: DataFrame, properties: Dat
         funnel["property_type"], *[F.col(c) for c in FUNNEL_STEPS.values()], "interacting_buyers",
         F.coalesce(F.col("converted_buyers"), F.lit(0)).cast("long").alias("converted_buyers"),
     ).withColumn("conversion_rate", ratio("converted_buyers", "interacting_buyers", 4))
+
+
+def _rank_by_value(df: DataFrame, value: str, rank: str) -> DataFrame:
+    """Add ``1 + rows with a higher value``; NULL values have no rank.
+
+    Only the distinct values are ordered: there are few, whatever the number of rows.
+    """
+    higher = Window.orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    values = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+    return df.join(values.select(value, (1 + F.coalesce(F.sum("n").over(higher), F.lit(0))).cast("int").alias(rank)),
+                   value, "left")
+
+
+def interaction_funnel_by_property(interactions: DataFrame, clean_deals: DataFrame) -> DataFrame:
+    """Per property: distinct views, inquiries and visits, interested and converted buyers, deals, and ranks.
+
+    A buyer is interested after any event on the property, and converted with
+    a clean deal on that property, before or after it.  Properties appear if
+    they have an event or a deal.
+    """
+    kind = normalize_text("interaction_type")
+    deals = clean_deals.where(F.col("property_id").isNotNull())
+    bought = (deals.where(F.col("customer_id").isNotNull()).select("property_id", "customer_id").distinct()
+              .withColumn("bought", F.lit(1)))
+    per_buyer = (interactions.dropDuplicates(["interaction_id"]).where(F.col("property_id").isNotNull())
+                 .groupBy("property_id", "customer_id")
+                 .agg(*[F.count_if(kind == name).alias(column) for name, column in FUNNEL_STEPS.items()]))
+    funnel = per_buyer.join(bought, ["property_id", "customer_id"], "left").groupBy("property_id").agg(
+        *[F.sum(c).alias(c) for c in FUNNEL_STEPS.values()],
+        F.count("customer_id").alias("interested_buyers"), F.count("bought").alias("converted_buyers"))
+    counts = [*FUNNEL_STEPS.values(), "interested_buyers", "converted_buyers", "deals"]
+    both = (funnel.join(deals.groupBy("property_id").agg(F.count(F.lit(1)).alias("deals")), "property_id", "full")
+            .select("property_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
+            .withColumn("conversion_rate", F.try_divide("converted_buyers", "interested_buyers")))
+    ranked = _rank_by_value(_rank_by_value(both, "interested_buyers", "interest_rank"), "conversion_rate", "conversion_rank")
+    return ranked.select("property_id", *counts, "conversion_rate", "interest_rank", "conversion_rank")

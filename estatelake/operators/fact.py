@@ -7,8 +7,10 @@ are hash-partitioned once on ``customer_id`` and once on ``property_id``;
 properties and listings are both joined on ``property_id``, so the second
 of the two reuses the first one's partitioning.  No broadcast is forced:
 adaptive execution turns a join into a broadcast only when the measured
-size of a dimension is below its threshold, and splits skewed partitions
-(a hot buyer or the group of NULL keys) otherwise.
+size of a dimension is below its threshold.  Otherwise it splits the
+partitions of hot buyers and agents if the dimensions are stored tables, as
+in the silver refresh; dimensions cleaned within the same query are already
+partitioned by their key and keep a hot key in one task.
 """
 
 from __future__ import annotations

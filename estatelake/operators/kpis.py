@@ -300,6 +300,14 @@ def listing_price_realisation(fact: DataFrame) -> DataFrame:
     return agg.select("property_type", "listed_deals", _mean_ratio().alias("mean_realisation"), "above_list")
 
 
+def listing_price_realisation_by_city(fact: DataFrame) -> DataFrame:
+    """Per property type and property city: deals with a matched listing, their mean price ratio, and those above it."""
+    return fact.where(F.col("listed_price").isNotNull()).groupBy("property_type", "property_city").agg(
+        _rows().alias("deals"),
+        F.avg(F.try_divide("deal_price", "listed_price")).alias("avg_price_ratio"),
+        F.count_if(F.col("deal_price") > F.col("listed_price")).cast("long").alias("deals_above_listing"))
+
+
 def agent_listing_workload(listings: DataFrame, fact: DataFrame) -> DataFrame:
     """Per agent: valid listings handled, those sold, their sold share, and fact deals closed.
 

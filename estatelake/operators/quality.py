@@ -261,3 +261,30 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def reference_integrity(children: dict[str, tuple[DataFrame, list[str]]],
+                        parents: dict[str, tuple[str, DataFrame, DataFrame]]) -> DataFrame:
+    """Per reference between raw tables: rows with a NULL, an unknown, a rejected and a matched id.
+
+    ``children`` maps a table's name to its rows and its reference columns;
+    ``parents`` maps such a column to the parent's name, raw rows and cleaned
+    rows.  A rejected id occurs among the raw parent rows only.  Child rows are
+    counted per id before the join, so a hot id costs one row.
+    """
+    known = {column: raw.select(column).where(F.col(column).isNotNull()).distinct()
+             .join(clean.select(column, F.lit(True).alias("kept")), column, "left")
+             .select(column, F.coalesce("kept", F.lit(False)).alias("kept"))
+             for column, (_, raw, clean) in parents.items()}
+    frames = []
+    for child, (rows, columns) in children.items():
+        for column in columns:
+            ids = rows.groupBy(column).agg(F.count(F.lit(1)).alias("n")).join(known[column], column, "left")
+            kinds = {"total_rows": F.lit(True), "null_ids": F.col(column).isNull(),
+                     "unknown_ids": F.col(column).isNotNull() & F.col("kept").isNull(),
+                     "rejected_ids": ~F.col("kept"), "matched_rows": F.col("kept")}
+            frames.append(ids.agg(*[F.coalesce(F.sum(F.when(c, F.col("n"))), F.lit(0)).cast("long").alias(name)
+                                    for name, c in kinds.items()])
+                          .select(F.lit(child).alias("child_table"), F.lit(column).alias("column_name"),
+                                  F.lit(parents[column][0]).alias("parent_table"), *kinds))
+    return union_all(frames)

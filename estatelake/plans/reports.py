@@ -15,7 +15,7 @@ from estatelake.operators.anomaly import deal_anomalies
 from estatelake.operators.sizing import materialize
 from estatelake.plans.common import AsOf, as_of_column, fact_from_folder
 from estatelake.schemas import INPUTS
-from estatelake.sources.inputs import read_input
+from estatelake.sources.inputs import RawInputs, read_input
 
 
 def clean_deals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,7 +57,17 @@ def _kpi(fn):
 revenue_by_city = _kpi(kpis.revenue_by_city)
 monthly_sales = _kpi(kpis.monthly_sales)
 top_agents = _kpi(kpis.top_agents)
-top_expensive_properties = _kpi(kpis.top_expensive_properties)
+
+
+def top_expensive_properties(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The ten fact rows with the highest deal price: the deals are chosen first, since every join keeps them."""
+    raw = RawInputs.from_folder(spark, source_dir)
+    best = kpis.top_expensive_properties(cleaners.clean_deals(raw.deals))
+    return fact_ops.build_fact(
+        best, cleaners.clean_customers(raw.customers), cleaners.clean_property_units(raw.property_units, as_of_column(as_of)),
+        cleaners.clean_agents(raw.agents), cleaners.clean_listings(raw.listings))
+
+
 avg_price_by_property_type = _kpi(kpis.avg_price_by_property_type)
 customer_purchase_frequency = _kpi(kpis.customer_purchase_frequency)
 property_demand = _kpi(kpis.property_demand)
@@ -75,6 +85,7 @@ high_value_buyers = _kpi(kpis.high_value_buyers)
 premium_buyers = _kpi(kpis.premium_buyers)
 agent_scorecard = _kpi(kpis.agent_scorecard)
 listing_price_realisation = _kpi(kpis.listing_price_realisation)
+listing_price_realisation_by_city = _kpi(kpis.listing_price_realisation_by_city)
 monthly_revenue_by_city = _kpi(kpis.monthly_revenue_by_city)
 running_revenue_by_city = _kpi(kpis.running_revenue_by_city)
 kpi_consistency_checks = _kpi(kpis.kpi_consistency_checks)
@@ -165,3 +176,21 @@ def agent_listing_workload(spark: SparkSession, source_dir: str, as_of: AsOf = N
     """Listings handled and sold, and deals closed, per agent."""
     return kpis.agent_listing_workload(read_input(spark, source_dir, "listings"),
                                        fact_from_folder(spark, source_dir, as_of))
+
+
+def interaction_funnel_by_property(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Web interest, deals and conversion of each property, with ranks."""
+    return engagement.interaction_funnel_by_property(
+        read_input(spark, source_dir, "interactions"), clean_deals(spark, source_dir))
+
+
+def reference_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many rows of each raw table lose their buyer, property or agent, and why."""
+    raw = {name: read_input(spark, source_dir, name) for name in INPUTS}
+    columns = {"deals": ["customer_id", "property_id", "agent_id"], "listings": ["property_id", "agent_id"],
+               "interactions": ["customer_id", "property_id"], "customer_monthly_metrics": ["customer_id"]}
+    return quality.reference_integrity(
+        {name: (raw[name], own) for name, own in columns.items()},
+        {"customer_id": ("customers", raw["customers"], cleaners.clean_customers(raw["customers"])),
+         "property_id": ("property_units", raw["property_units"], cleaners.clean_property_units(raw["property_units"])),
+         "agent_id": ("agents", raw["agents"], cleaners.clean_agents(raw["agents"]))})

@@ -32,3 +32,9 @@ def test_quantiles_are_group_values_within_one_percent_of_rank(spark, scale):
             lo = sum(v < got for v in values) / len(values)
             hi = sum(v <= got for v in values) / len(values)
             assert lo - 0.01 <= q <= hi + 0.01
+
+
+def test_thousands_of_small_cities_stay_within_the_bound(spark):
+    fact = spark.range(60_000).select(F.pmod("id", F.lit(4000)).alias("city"), F.col("id").cast("string").alias("customer_id"))
+    estimates = approx.approx_distinct_buyers_by_city(fact)
+    assert estimates.where("abs(approx_buyers - 15) > 0.75").count() == 0 and estimates.count() == 4000
