@@ -42,7 +42,7 @@ class WordEncoder:
         self.max_words = max_words
         trial = ["Stone,", "a.", "UNDERSTANDINGLY", "Überstraße.", "garçon"]
         self.plain = True
-        self.plain = [self._encode([word]) for word in trial] == [[self._encode_fully([word])[0]] for word in trial]
+        self.plain = [self._encode([word]) for word in trial] == [self._encode_fully([word]) for word in trial]
         self._forget()
 
     def _forget(self) -> None:
