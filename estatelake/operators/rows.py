@@ -89,8 +89,3 @@ def best_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[s
 def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace NULL in the named columns by a constant."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
-
-
-def project(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
-    """Select (and rename via ``alias``) a fixed list of columns."""
-    return df.select(*columns)
