@@ -40,6 +40,18 @@ def test_iban_checksum_and_context_score(spark):
     assert good[0].score > bare[0].score
 
 
+def test_ibans_end_at_the_length_of_their_country(spark):
+    german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"
+    texts = {f"{german} Please pay": [german], f"{german} PAY NOW": [german], f"{german} 2024 and": [german],
+             f"{german} {british} {norwegian} A": [german, british, norwegian], f"SE12 {german} X": [german],
+             f"{german}0": [], german[:-1]: [], f"Ref ZZ12 {german} Ü": [german]}
+    for row in find_pii(documents(spark, list(texts))).collect():
+        spans = [s for s in row.pii if s.kind == "iban"]
+        assert [s.value for s in spans] == texts[row.text] == [row.text[s.start : s.end] for s in spans]
+    masked = mask_pii(documents(spark, [f"To {german} Please"])).first().text
+    assert masked == "To <iban> Please"
+
+
 def test_masking_replaces_spans_and_keeps_the_rest(spark):
     masked = mask_pii(documents(spark, [TEXT, None, "clean"])).orderBy("doc_id").collect()
     assert masked[0].text.startswith("Mail <email> or <email><email>, call <phone> now; host <ip> not 10.0.0.256. Card <card>,")
