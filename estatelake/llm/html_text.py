@@ -31,6 +31,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements whose content is text up to their end tag.
 RAW = frozenset("script style textarea title iframe noembed noframes".split())
 INVISIBLE = frozenset("head title script style template noscript iframe noembed noframes datalist area param".split())
+#: What an open head may hold; anything else ends it.
+HEAD_CONTENT = frozenset("base link meta title style script noscript template".split())
 #: Line breaks before and after: 1 starts a new line, 2 leaves an empty one.
 BLOCKS = dict.fromkeys("address article aside div dd details dialog dt fieldset figcaption footer form header "
                        "legend li main nav section summary tr caption option body html center search".split(), 1)
@@ -42,7 +44,6 @@ IMPLIED_ENDS = {
     "td": ({"td", "th"}, TABLE), "th": ({"td", "th"}, TABLE), "tr": ({"tr"}, TABLE), "caption": ({"caption"}, TABLE),
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "caption"}, TABLE)),
     "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option", "optgroup"}, {"select"}),
-    "body": ({"head"}, set()),
 }
 ENDS_PARAGRAPH = frozenset(BLOCKS) - {"li", "dt", "dd", "tr", "caption", "option", "legend", "body", "html"}
 #: An end tag or implied end does not reach beyond these.
@@ -73,15 +74,22 @@ def build_tree(html: str) -> Element:
             if open_[at].tag in barriers:
                 return
 
+    def add_text(text: str) -> None:
+        if open_[-1].tag == "head" and SPACE.sub("", text):
+            open_.pop()
+        open_[-1].children.append(unescape(text))
+
     at = 0
     while match := MARKUP.search(html, at):
         if match.start() > at:
-            open_[-1].children.append(unescape(html[at : match.start()]))
+            add_text(html[at : match.start()])
         at = match.end()
         tag = (match["tag"] or "").lower()
         if match["end"]:
             close({tag}, SCOPES - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else TABLE - {tag})
         elif tag:
+            if open_[-1].tag == "head" and tag not in HEAD_CONTENT:
+                open_.pop()
             if tag in ENDS_PARAGRAPH:
                 close({"p"}, SCOPES)
             if tag in IMPLIED_ENDS:
@@ -97,7 +105,7 @@ def build_tree(html: str) -> Element:
                 open_.append(element)
             elif tag not in VOID:
                 open_.append(element)
-    open_[-1].children.append(unescape(html[at:]))
+    add_text(html[at:])
     return root
 
 

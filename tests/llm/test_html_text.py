@@ -41,6 +41,13 @@ def test_any_input_gives_a_result():
     assert {page: render(build_tree(page)) for page in cases} == cases
 
 
+def test_head_ends_where_its_content_ends():
+    cases = {"<head><title>T</title><p>Hello": "Hello", "<head>\n<meta a=b><title>T</title>\nHello <b>you</b>": "Hello you",
+             "<head><title>T</title>\n<style>p</style><noscript><img alt=no></noscript><link>\n<body>x": "x",
+             "<head><title>T</title></head>x": "x", "<head>&nbsp;x": "\xa0x"}
+    assert {page: render(build_tree(page)) for page in cases} == cases
+
+
 def test_column(spark):
     pages = spark.createDataFrame([(1, "<p>a"), (1, "<p>a"), (None, None), (2, "")], "page_id bigint, html string")
     assert [r.t for r in pages.select(html_to_text("html").alias("t")).collect()] == ["a", "a", None, ""]
