@@ -20,10 +20,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z) | [!?][^>]*+> |
+#: Quotes delimit a value only directly after the equals sign; elsewhere, and where unclosed, they are ordinary signs.
+ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>"'][^\s>]*+)))?+""")
+MARKUP = re.compile(rf"""<(?:!--.*?(?:-->|\Z) | [!?][^>]*+> |
                         (?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)
-                        (?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+ | [^>]*+)>)""", re.S | re.X)
-ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+                        (?P<attributes>(?:[\s/]++|{ATTRIBUTE.pattern})*+)>)""", re.S | re.X)
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 

@@ -48,6 +48,13 @@ def test_head_ends_where_its_content_ends():
     assert {page: render(build_tree(page)) for page in cases} == cases
 
 
+def test_quotes_delimit_values_only_after_an_equals_sign():
+    cases = {'<table><td class="a"">T1</td><td class="a"">T2</td></table>': "T1  T2", "<p title=it's>Don't go</p>": "Don't go",
+             """<p title = 'a>b' "hidden">x""": "x", '<p a=b" c>x</p>"y': 'x\n\n"y', '<p title="a>x': "x",
+             "<p a= hidden>x": "x", "<p a=/ hidden>x": "", "<p a='x'hidden>x": "", "<p>x</p it's>don't": "x\n\ndon't"}
+    assert {page: render(build_tree(page)) for page in cases} == cases
+
+
 def test_column(spark):
     pages = spark.createDataFrame([(1, "<p>a"), (1, "<p>a"), (None, None), (2, "")], "page_id bigint, html string")
     assert [r.t for r in pages.select(html_to_text("html").alias("t")).collect()] == ["a", "a", None, ""]
