@@ -12,6 +12,9 @@ equal strings lie in segments of equal anchors, wherever they start:
    suffixes, breadth-first backward extension derives the intervals of suffixes with
    1, 2, 3, ... common first bytes, and stops at ``length``.  In each interval that is
    left, all strings but the first are repeats.
+3. An anchor with very many different segments, as at the edge of a passage that most
+   documents share, is sorted in parts of bounded size.  What no part finds repeated is
+   compared once more across the parts, string by string.
 
 Texts count as UTF-8, NULL as empty.  Documents are ordered by id; where ids are
 NULL or repeat, by id, then text, with NULL last, so of repeated rows the first is kept.
@@ -24,7 +27,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estatelake.llm.storage import stored
@@ -32,9 +35,12 @@ from estatelake.llm.storage import stored
 ANCHOR = 32
 #: Bytes hashed together; longer texts are cut, with the overlap that keeps every string whole.
 CHUNK = 1 << 20
+#: Different segments of one anchor that are sorted together.
+TOGETHER = 1024
 BASE = 0x9E3779B97F4A7C15
 SEGMENT = [("anchor", np.uint64), ("content", np.uint64), ("key", np.int64), ("start", np.int32), ("strings", np.uint8),
            ("periodic", np.bool_)]
+RUN = ["key", "start", "strings", "text"]
 
 
 @cache
@@ -117,7 +123,10 @@ def _segments(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Ite
 
 
 def _compare_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated segments, and with their anchor the first ones that may share strings with others."""
+    """Repeated segments, and with their anchor the first ones that may share strings with others.
+
+    ``part`` is 0 where all segments of the anchor are sorted together, else it counts from 1.
+    """
     rows = [b for b in batches if b.num_rows]
     if not rows:
         return
@@ -128,13 +137,17 @@ def _compare_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         x[order] for x in (anchor, content, key, start, strings, periodic))
     new_anchor = np.append(True, anchor[1:] != anchor[:-1])
     first = new_anchor | np.append(True, content[1:] != content[:-1])
-    several = np.add.reduceat(first, np.flatnonzero(new_anchor), dtype=np.int64) > 1
-    wanted = np.flatnonzero(~first | periodic | several[np.cumsum(new_anchor) - 1])
+    different = np.add.reduceat(first, np.flatnonzero(new_anchor), dtype=np.int64)
+    group = np.cumsum(new_anchor) - 1
+    wanted = np.flatnonzero(~first | periodic | (different > 1)[group])
+    place = np.cumsum(first) - 1 - (np.cumsum(different) - different)[group]
+    part = np.where((different > TOGETHER)[group], place // TOGETHER + 1, 0)
     for at in range(0, len(wanted), 100_000):
         some = wanted[at : at + 100_000]
         yield pa.RecordBatch.from_arrays(
             [pa.array(key[some]), pa.array(start[some], pa.int64()), pa.array(strings[some], pa.int64()),
-             pa.array(anchor[some].astype(np.int64), mask=~first[some])], ["key", "start", "strings", "anchor"])
+             pa.array(anchor[some].astype(np.int64), mask=~first[some]), pa.array(part[some])],
+            ["key", "start", "strings", "anchor", "part"])
 
 
 def _sort_suffixes(signs: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -186,45 +199,64 @@ def common_prefix_groups(texts: list[bytes], length: int) -> tuple[np.ndarray, n
 
 
 def _compare_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Runs of repeated strings in the segments of the partition, a few anchors at a time."""
+    """Runs of repeated strings in the segments of the partition, a few anchors at a time.
+
+    Where an anchor has several parts, the runs of all other strings follow with their text.
+    """
     rows = [b for b in batches if b.num_rows]
     if not rows:
         return
-    table = pa.Table.from_batches(rows).sort_by("anchor")
-    anchor, key, start = (table.column(c).to_numpy() for c in ("anchor", "key", "start"))
+    table = pa.Table.from_batches(rows).sort_by([("anchor", "ascending"), ("part", "ascending")])
+    anchor, part, key, start = (table.column(c).to_numpy() for c in ("anchor", "part", "key", "start"))
     text = table.column("text").to_pylist()
     size = np.cumsum([len(t) for t in text])
-    new = np.append(np.flatnonzero(np.diff(anchor, prepend=anchor[0] - 1)), len(anchor))
+    new = np.append(np.flatnonzero((np.diff(anchor, prepend=anchor[0] - 1) != 0) | (np.diff(part, prepend=-1) != 0)), len(anchor))
     begin = 0
     for end, after in zip(new[1:], [*new[2:], None], strict=True):
         if after is not None and size[after - 1] - size[begin] < CHUNK:
             continue
         at, group = common_prefix_groups(text[begin:end], length)
         ends = np.cumsum([len(t) + 1 for t in text[begin:end]])
+        begins = np.append(0, ends)
         of = np.searchsorted(ends, at, "right")
-        place = start[begin:end][of] + at - np.append(0, ends)[of]
+        place = start[begin:end][of] + at - begins[of]
         own = key[begin:end][of]
         order = np.lexsort((place, own, group))
         repeated = order[1:][group[order][1:] == group[order][:-1]]
+        if part[begin:end].any():
+            left = np.zeros(ends[-1] + 1, np.int8)
+            split = np.flatnonzero(part[begin:end])
+            left[begins[split]] = 1
+            left[ends[split] - length] = -1
+            left = np.cumsum(left, dtype=np.int8)
+            left[at[repeated]] = 0
+            edge = np.diff(left, prepend=0)
+            first, sizes = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1) - np.flatnonzero(edge == 1)
+            of = np.searchsorted(ends, first, "right")
+            first -= begins[of]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key[begin:end][of]), pa.array(start[begin:end][of] + first), pa.array(sizes),
+                 pa.array([text[begin + i][a : a + n + length - 1] for i, a, n in zip(
+                     of.tolist(), first.tolist(), sizes.tolist(), strict=True)], pa.binary())], RUN)
         own, place = own[repeated], place[repeated]
         order = np.lexsort((place, own))
         own, place = own[order], place[order]
         run = np.flatnonzero((np.diff(own, prepend=-1) != 0) | (np.diff(place, prepend=-1) != 1))
-        yield pa.RecordBatch.from_arrays([pa.array(own[run]), pa.array(place[run]),
-                                          pa.array(np.diff(run, append=len(own)))], ["key", "start", "strings"])
+        yield pa.RecordBatch.from_arrays([pa.array(own[run]), pa.array(place[run]), pa.array(np.diff(run, append=len(own))),
+                                          pa.nulls(len(run), pa.binary())], RUN)
         begin = end
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each document's wanted segments."""
     for batch in batches:
-        found = [(s["anchor"], key, s["start"], text[s["start"] : s["start"] + s["size"]])
+        found = [(s["anchor"], s["part"], key, s["start"], text[s["start"] : s["start"] + s["size"]])
                  for key, text, segments in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "segments")), strict=True)
                  for s in segments]
         for at in range(0, len(found), 50_000):
             columns = zip(*found[at : at + 50_000], strict=True)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)], ["anchor", "key", "start", "text"])
+                columns, (*[pa.int64()] * 4, pa.binary()), strict=True)], ["anchor", "part", "key", "start", "text"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,6 +277,15 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([new.get(c, batch.column(c)) for c in batch.schema.names], batch.schema.names)
 
 
+def _repeated_across_parts(runs: DataFrame, length: int) -> DataFrame:
+    """All but the first of equal strings in the runs; a string has one row at most for each part of its anchor."""
+    strings = (runs.select("key", "start", "text", F.explode(F.expr("sequence(0, CAST(strings AS int) - 1)")).alias("at"))
+               .select("key", (F.col("start") + F.col("at")).alias("start"),
+                       F.expr(f"unhex(md5(substring(text, at + 1, {length})))").alias("digest")))
+    return (strings.withColumn("nth", F.row_number().over(Window.partitionBy("digest").orderBy("key", "start")))
+            .where("nth > 1").select("key", "start", F.lit(1).cast("bigint").alias("strings")))
+
+
 def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_bytes``, the ``removed`` byte spans and the ``kept`` bytes of every document."""
     if not ANCHOR <= length <= ANCHOR + 127:
@@ -261,14 +302,17 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
     compared = stored(
         docs.select("key", "text").mapInArrow(lambda b: _segments(b, length, parts), f"part int, {numbers}")
         .repartitionById(parts, "part").drop("part")
-        .mapInArrow(_compare_segments, "key bigint, start bigint, strings bigint, anchor bigint"))
+        .mapInArrow(_compare_segments, "key bigint, start bigint, strings bigint, anchor bigint, part bigint"))
     size = F.col("strings") + length - 1
     wanted = (compared.where("anchor IS NOT NULL")
-              .groupBy("key").agg(F.collect_list(F.struct("start", size.alias("size"), "anchor")).alias("segments")))
+              .groupBy("key").agg(F.collect_list(F.struct("start", size.alias("size"), "anchor", "part")).alias("segments")))
     shared = stored(docs.join(wanted, "key").select("key", "text", "segments")
-                    .mapInArrow(_cut, "anchor bigint, key bigint, start bigint, text binary").repartition("anchor")
-                    .mapInArrow(lambda b: _compare_strings(b, length), "key bigint, start bigint, strings bigint"))
-    spans = (compared.where("anchor IS NULL").select("key", "start", "strings").unionByName(shared)
+                    .mapInArrow(_cut, "anchor bigint, part bigint, key bigint, start bigint, text binary")
+                    .repartition("anchor", "part")
+                    .mapInArrow(lambda b: _compare_strings(b, length), "key bigint, start bigint, strings bigint, text binary"))
+    spans = (compared.where("anchor IS NULL").select("key", "start", "strings")
+             .unionByName(shared.where("text IS NULL").select("key", "start", "strings"))
+             .unionByName(_repeated_across_parts(shared.where("text IS NOT NULL"), length))
              .groupBy("key").agg(F.array_sort(F.collect_list(
                  F.struct("start", (F.col("start") + size).alias("end")))).alias("removed")))
     return (docs.join(spans, "key", "left")

@@ -1,6 +1,10 @@
 import random
+from collections import Counter
 
-from estatelake.llm.repeats import common_prefix_groups, remove_repeats
+import numpy as np
+import pyarrow as pa
+
+from estatelake.llm.repeats import SEGMENT, TOGETHER, _compare_segments, common_prefix_groups, remove_repeats
 from tests.llm.rows import documents, odd_documents, sentence
 
 
@@ -44,6 +48,23 @@ def test_kept_bytes_equal_brute_force(spark):
         assert row.n_bytes == len(raw) == len(row.kept) + sum(s.end - s.start for s in row.removed)
 
 
+def test_passage_that_very_many_documents_share(spark):
+    pick = random.Random(7)
+    passage = sentence(1, 30)
+    texts = [f"{pick.getrandbits(400):x} {i % 7} {passage} {i % 5} {pick.getrandbits(400):x}" for i in range(3 * TOGETHER)]
+    rows = remove_repeats(documents(spark, texts).repartition(4)).orderBy("doc_id").collect()
+    assert [bytes(r.kept) for r in rows] == expected(texts)
+
+
+def test_segments_sorted_together_are_bounded():
+    n = 2 * TOGETHER + 5
+    values = {"anchor": np.append(np.full(n, 9), [5, 5, 12]), "content": np.append(np.arange(n), [1, 2, 3]), "key": np.arange(n + 3)}
+    row = [pa.array([values.get(c, np.ones(n + 3)).astype(t).tobytes()]) for c, t in SEGMENT]
+    found = pa.Table.from_batches(_compare_segments(iter([pa.RecordBatch.from_arrays(row, [c for c, _ in SEGMENT])])))
+    sizes = Counter(zip(found["anchor"].to_pylist(), found["part"].to_pylist(), strict=True))
+    assert sizes == {(5, 0): 2, (9, 1): TOGETHER, (9, 2): TOGETHER, (9, 3): 5, (12, 0): 1}
+
+
 def test_odd_rows_keep_the_first_copy(spark):
     docs = odd_documents(spark)
     kept = [(r.doc_id, bytes(r.kept)) for r in remove_repeats(docs).collect()]
