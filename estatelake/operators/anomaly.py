@@ -5,11 +5,13 @@ the same deal city; a price is scored by the z-score of its logarithm in
 that group (prices are multiplicative, so the log scale keeps a villa
 and a studio comparable within their own groups).  Comparable deals for
 a commission are the other deals of the same agent, scored by the
-z-score of the commission-to-price ratio.  Groups smaller than
-``min_group`` or without spread give no score and no flag.
+z-score of the commission-to-price ratio.  Where a group has fewer than
+``min_group`` deals, its deals are compared with the next wider group:
+those of the property type, then all deals; for an agent, the deals of
+all agents.  Only groups without spread give no score and no flag.
 
 The group statistics are mergeable aggregates (count, mean, standard
-deviation) computed for both groupings in one pass with grouping sets,
+deviation) computed for all groupings in one pass with grouping sets,
 then joined back to the deals.  The statistics table holds one row per
 group; it is broadcast only after its size has been checked, so a hot
 group (an agent with a tenth of all deals) never concentrates the fact
@@ -21,14 +23,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelake.operators.sizing import broadcast_if_bounded
+from estatelake.operators.sizing import broadcast_if_bounded, materialize
 
 MAX_BROADCAST_GROUPS = 1_000_000
 
 
-def _zscore(value: str, prefix: str, min_group: int) -> F.Column:
-    ok = (F.col(f"{prefix}_n") >= min_group) & (F.col(f"{prefix}_std") > 0)
-    return F.when(ok, (F.col(value) - F.col(f"{prefix}_mean")) / F.col(f"{prefix}_std"))
+def _statistics(value: str) -> F.Column:
+    return F.struct(F.count(value).alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("std"))
+
+
+def _zscore(value: str, group: str) -> F.Column:
+    return F.when(F.col(f"{group}.std") > 0, (F.col(value) - F.col(f"{group}.mean")) / F.col(f"{group}.std"))
 
 
 def deal_anomalies(fact: DataFrame, threshold: float = 3.0, min_group: int = 20) -> DataFrame:
@@ -40,18 +45,11 @@ def deal_anomalies(fact: DataFrame, threshold: float = 3.0, min_group: int = 20)
         F.try_divide(F.col("commission_amount"), F.col("deal_price")).alias("commission_ratio"),
     )
     price_keys, agent_keys = ["property_type", "city"], ["agent_id"]
-    # Both groupings in one aggregate pass over the deals (grouping sets), stored once.
-    stats = base.groupingSets([price_keys, agent_keys], *price_keys, *agent_keys).agg(
-        F.grouping_id().alias("gid"),
-        F.count("log_price").alias("p_n"), F.avg("log_price").alias("p_mean"),
-        F.stddev_samp("log_price").alias("p_std"),
-        F.count("commission_ratio").alias("c_n"), F.avg("commission_ratio").alias("c_mean"),
-        F.stddev_samp("commission_ratio").alias("c_std"),
-    )
-    stats = broadcast_if_bounded(stats, MAX_BROADCAST_GROUPS)
-    price_gid, agent_gid = 1, 6  # grouping_id bits mark the columns left out of each set
-    price_stats = stats.filter(F.col("gid") == price_gid).select(*price_keys, "p_n", "p_mean", "p_std")
-    agent_stats = stats.filter(F.col("gid") == agent_gid).select(*agent_keys, "c_n", "c_mean", "c_std")
+    # All groupings in one aggregate pass over the deals (grouping sets), stored once.
+    stats = materialize(base.groupingSets([price_keys, price_keys[:1], agent_keys, []], *price_keys, *agent_keys).agg(
+        F.grouping_id().alias("gid"), _statistics("log_price").alias("price"),
+        _statistics("commission_ratio").alias("commission")))
+    city_gid, type_gid, agent_gid, all_gid = 1, 3, 6, 7  # grouping_id bits mark the columns left out of each set
 
     def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
         right = right.withColumnsRenamed({k: f"__stat_{k}" for k in keys})
@@ -61,10 +59,21 @@ def deal_anomalies(fact: DataFrame, threshold: float = 3.0, min_group: int = 20)
             cond = eq if cond is None else cond & eq
         return left.join(right, cond, "left").drop(*[f"__stat_{k}" for k in keys])
 
+    def enough(c: str) -> F.Column:
+        return F.when(F.col(f"{c}.n") >= min_group, F.col(c))
+
+    by_type = stats.filter(F.col("gid") == type_gid).select("property_type", F.col("price").alias("type_price"))
+    overall = F.broadcast(stats.filter(F.col("gid") == all_gid).select(
+        F.col("price").alias("all_price"), F.col("commission").alias("all_commission")))
+    price_stats = (null_safe_join(stats.filter(F.col("gid") == city_gid), by_type, ["property_type"]).crossJoin(overall)
+                   .select(*price_keys, F.coalesce(enough("price"), enough("type_price"), "all_price").alias("price")))
+    agent_stats = (stats.filter(F.col("gid") == agent_gid).crossJoin(overall)
+                   .select(*agent_keys, F.coalesce(enough("commission"), "all_commission").alias("commission")))
+    price_stats, agent_stats = (broadcast_if_bounded(s, MAX_BROADCAST_GROUPS) for s in (price_stats, agent_stats))
+
     scored = null_safe_join(null_safe_join(base, price_stats, price_keys), agent_stats, agent_keys)
-    price_z = _zscore("log_price", "p", min_group)
-    commission_z = _zscore("commission_ratio", "c", min_group)
-    scored = scored.withColumns({"price_zscore": price_z, "commission_zscore": commission_z})
+    scored = scored.withColumns({"price_zscore": _zscore("log_price", "price"),
+                                 "commission_zscore": _zscore("commission_ratio", "commission")})
 
     def flag(c: str) -> F.Column:
         return F.coalesce(F.abs(F.col(c)) > F.lit(threshold), F.lit(False))

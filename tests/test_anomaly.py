@@ -16,11 +16,16 @@ def brute_force(pdf: pd.DataFrame, threshold: float, min_group: int) -> dict:
     pdf["log_price"] = pdf["deal_price"].map(lambda p: math.log(p) if p and p > 0 else float("nan"))
     pdf["ratio"] = pdf["commission_amount"] / pdf["deal_price"]
     out = {}
-    for keys, value, name in ((["property_type", "city"], "log_price", "price"), (["agent_id"], "ratio", "commission")):
-        g = pdf.groupby([pdf[k].fillna("\0null") for k in keys])[value]
-        n, mean, std = g.transform("count"), g.transform("mean"), g.transform(lambda s: s.std(ddof=1))
+    for groups, value, name in (([["property_type", "city"], ["property_type"]], "log_price", "price"),
+                                ([["agent_id"]], "ratio", "commission")):
+        mean, std = (pd.Series(x, pdf.index) for x in (pdf[value].mean(), pdf[value].std(ddof=1)))
+        for keys in reversed(groups):
+            g = pdf.groupby([pdf[k].fillna("\0null") for k in keys])[value]
+            enough = g.transform("count") >= min_group
+            mean = mean.where(~enough, g.transform("mean"))
+            std = std.where(~enough, g.transform(lambda s: s.std(ddof=1)))
         z = (pdf[value] - mean) / std
-        z[(n < min_group) | ~(std > 0)] = float("nan")
+        z[~(std > 0)] = float("nan")
         out[name] = dict(zip(pdf["transaction_id"], z))
     return out
 
@@ -47,3 +52,18 @@ def test_planted_outlier_is_flagged(spark):
                                        "deal_date date, deal_price double, commission_amount double")
     flagged = {r.transaction_id for r in deal_anomalies(fact).filter("price_anomaly").collect()}
     assert flagged == {"T99"}
+
+
+def test_deals_of_small_groups_are_compared_with_wider_ones(spark):
+    # Made-up deals: 60 ordinary sales, and single ones in another city, of another type and by another agent.
+    rows = [(f"T{i}", "A1", "villa", "x", D(2020, 1, 1), 1_000_000.0 + 1000 * i, 20_000.0) for i in range(60)]
+    rows += [("city", "A1", "villa", "y", D(2020, 1, 1), 100_000_000.0, 2_000_000.0),
+             ("type", "A1", "castle", "x", D(2020, 1, 1), 100_000_000.0, 2_000_000.0),
+             ("usual", "A3", "villa", "z", D(2020, 1, 1), 1_010_000.0, 20_000.0),
+             ("agent", "A2", "villa", "x", D(2020, 1, 1), 1_000_000.0, 500_000.0)]
+    fact = spark.createDataFrame(rows, "transaction_id string, agent_id string, property_type string, city string, "
+                                       "deal_date date, deal_price double, commission_amount double")
+    found = deal_anomalies(fact).collect()
+    assert {r.transaction_id for r in found if r.price_anomaly} == {"city", "type"}
+    assert {r.transaction_id for r in found if r.commission_anomaly} == {"agent"}
+    assert all(r.price_zscore is not None and r.commission_zscore is not None for r in found)
