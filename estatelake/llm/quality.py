@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 TERMS = 1024
 #: Share of a vector's length that goes to the repetition of words.
 REPEAT_WEIGHT = 0.6
-BLOCK = 1000
+#: Texts scored at once: a block's cosines with all examples take 8 MB.
+BLOCK = 250
 
 
 def describe(texts: list[str | None]) -> np.ndarray:

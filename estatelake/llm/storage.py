@@ -17,8 +17,13 @@ def shared_folder(spark: SparkSession) -> str:
     return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate").rstrip("/")
 
 
+def new_folder(spark: SparkSession) -> str:
+    """The path of a folder beneath the shared one that no other run uses."""
+    return f"{shared_folder(spark)}/stored-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` once to a new Parquet folder beneath the shared folder and read it from there."""
-    path = f"{shared_folder(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
