@@ -10,7 +10,6 @@ table.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,8 +36,6 @@ FACT_TABLE = "silver_real_estate_fact"
 # The stored fact is partitioned by deal month, so merges rewrite only the months they touch.
 FACT_PARTITION = "year_month"
 QUARANTINE_TABLE = "silver_quarantine_deals"
-# Merged batches of deal rows, each stored once beside the bronze deals.
-CORRECTIONS_TABLE = "bronze_deal_corrections"
 
 # Gold table name -> KPI computed from the silver fact.
 GOLD_TABLES = {
@@ -144,31 +141,12 @@ def ingest_bronze_deals(spark: SparkSession, source_dir: str, lake: Lakehouse |
     return stored
 
 
-def _bronze_input(lake: Lakehouse, name: str) -> DataFrame:
+def bronze_input(lake: Lakehouse, name: str) -> DataFrame:
     """A stored bronze table narrowed to the input's own columns (audit columns dropped)."""
     schema, _ = INPUTS[name]
     return lake.table(lake.bronze, bronze_table_name(name)).select(*schema.fieldNames())
 
 
-def _all_deals(lake: Lakehouse) -> DataFrame:
-    """The stored raw deals with every batch that was merged since."""
-    deals = _bronze_input(lake, "deals")
-    if lake.exists(lake.bronze, CORRECTIONS_TABLE):
-        deals = deals.unionByName(lake.table(lake.bronze, CORRECTIONS_TABLE).drop("batch_id"))
-    return deals
-
-
-def _store_corrections(lake: Lakehouse, batch: DataFrame) -> None:
-    """Keep a batch, once however often it arrives: its id is a checksum of its rows in any order."""
-    row = F.xxhash64(*batch.columns).cast("decimal(38,0)")
-    count, total = batch.agg(F.count("*"), F.sum(row)).first()
-    batch = batch.withColumn("batch_id", F.lit(f"{count}:{total}"))
-    if lake.exists(lake.bronze, CORRECTIONS_TABLE):
-        known = lake.table(lake.bronze, CORRECTIONS_TABLE)
-        batch = known.where(F.col("batch_id") != f"{count}:{total}").unionByName(batch)
-    lake.overwrite(batch, lake.bronze, CORRECTIONS_TABLE)
-
-
 def _counts(spark: SparkSession, stored: dict[str, DataFrame]) -> DataFrame:
     """Row counts of the tables just written, taken now (one job) and returned as a small table.
 
@@ -190,25 +168,25 @@ def publish_silver(spark: SparkSession, lake: Lakehouse | None = None, as_of: As
     lake = lake or Lakehouse(spark)
     ref = as_of_column(as_of)
     cleaned = {
-        "customers": cleaners.clean_customers(_bronze_input(lake, "customers")),
-        "property_units": cleaners.clean_property_units(_bronze_input(lake, "property_units"), ref),
-        "agents": cleaners.clean_agents(_bronze_input(lake, "agents")),
-        "listings": cleaners.clean_listings(_bronze_input(lake, "listings")),
+        "customers": cleaners.clean_customers(bronze_input(lake, "customers")),
+        "property_units": cleaners.clean_property_units(bronze_input(lake, "property_units"), ref),
+        "agents": cleaners.clean_agents(bronze_input(lake, "agents")),
+        "listings": cleaners.clean_listings(bronze_input(lake, "listings")),
     }
     lake.ensure_database(lake.silver)
     written = concurrently(lambda item: lake.overwrite(item[1], lake.silver, SILVER_TABLES[item[0]]),
                            list(cleaned.items()))
     stored = {SILVER_TABLES[n]: df for n, df in zip(cleaned, written)}
     fact = build_fact(
-        cleaners.clean_deals(_all_deals(lake)),
+        cleaners.clean_deals(bronze_input(lake, "deals")),
         stored["silver_customers"], stored["silver_properties"],
         stored["silver_agents"], stored["silver_listings"],
     )
-    stored[FACT_TABLE] = lake.overwrite(_by_month(fact), lake.silver, FACT_TABLE, partition_by=[FACT_PARTITION])
+    stored[FACT_TABLE] = lake.overwrite(by_month(fact), lake.silver, FACT_TABLE, partition_by=[FACT_PARTITION])
     return _counts(spark, stored)
 
 
-def _by_month(fact: DataFrame) -> DataFrame:
+def by_month(fact: DataFrame) -> DataFrame:
     """Fact rows range-partitioned by (month, transaction id) for a month-partitioned write.
 
     Each task then writes few months, so the table gets about one file per
@@ -257,61 +235,6 @@ def quarantine_deals(spark: SparkSession, source_dir: str, lake: Lakehouse | Non
     return lake.overwrite(rejected, lake.silver, QUARANTINE_TABLE)
 
 
-def merge_deal_corrections(spark: SparkSession, batch: DataFrame, lake: Lakehouse | None = None) -> DataFrame:
-    """Merge a later batch of raw deal rows into the stored silver fact by transaction_id.
-
-    For every key the batch touches, the fact row is rebuilt from all raw
-    rows of that key (the stored bronze deals and all merged batches, of
-    which this one is stored first), with the same validity rules and the
-    same choice of surviving row as a full build; keys the batch does not
-    touch keep their rows.  The result equals a full rebuild on all
-    records, and merging the same batch again changes nothing.
-
-    Only the months that hold a touched key before or after the merge are
-    rewritten: their new contents go to a fresh folder, and each of those
-    month partitions is then pointed at its new files (or dropped when it
-    ends up empty).  Untouched months are neither read nor written.
-    """
-    lake = lake or Lakehouse(spark)
-    fields = INPUTS["deals"][0].fieldNames()
-    batch = batch.select(*fields)
-    touched = batch.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
-    _store_corrections(lake, batch)
-    history = (_all_deals(lake).where(F.col("transaction_id").isNotNull())
-               .join(touched, "transaction_id", "left_semi"))
-    rebuilt = build_fact(
-        cleaners.clean_deals(history),
-        lake.table(lake.silver, "silver_customers"), lake.table(lake.silver, "silver_properties"),
-        lake.table(lake.silver, "silver_agents"), lake.table(lake.silver, "silver_listings"),
-    ).checkpoint(eager=True)
-    fact = read_fact(lake)
-    # The affected months: one row per calendar month at most.
-    months = sorted(r[FACT_PARTITION] for r in (
-        fact.join(touched, "transaction_id", "left_semi").select(FACT_PARTITION)
-        .union(rebuilt.select(FACT_PARTITION)).distinct().collect()))
-    if not months:
-        return fact
-    kept = fact.where(F.col(FACT_PARTITION).isin(months)).join(touched, "transaction_id", "left_anti")
-    target = f"{lake.location(lake.silver, FACT_TABLE)}__merge_{uuid.uuid4().hex[:12]}"
-    _by_month(kept.unionByName(rebuilt)).write.mode("errorifexists").partitionBy(FACT_PARTITION) \
-        .format(lake.fmt).save(target)
-    written = {r[FACT_PARTITION] for r in spark.read.format(lake.fmt).load(target)
-               .select(FACT_PARTITION).distinct().collect()}
-    table = lake.name(lake.silver, FACT_TABLE)
-    existing = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    for month in months:
-        spec = f"PARTITION ({FACT_PARTITION}='{month}')"
-        location = f"{target}/{FACT_PARTITION}={month}"
-        if month in written and month in existing:
-            spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{location}'")
-        elif month in written:
-            spark.sql(f"ALTER TABLE {table} ADD {spec} LOCATION '{location}'")
-        elif month in existing:
-            spark.sql(f"ALTER TABLE {table} DROP {spec}")
-    lake.forget(lake.silver, FACT_TABLE)
-    return read_fact(lake)
-
-
 def publish_silver_from_raw(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None,
                             as_of: AsOf = None) -> DataFrame:
     """Ingest the five silver inputs into bronze, then publish the silver tables."""

@@ -5,22 +5,42 @@ databases.  Each write of a table goes to a new folder beneath
 ``<root>/<database>.db/<table>``, as Parquet or another file format; the
 catalog entry is pointed at it once the write has succeeded.  A version's
 files never change, so readers and other runs keep what they read, and a
-failed write leaves the table as it was.  The root defaults to the
+failed write leaves the table as it was.  Where the schema stays, the entry
+changes in one step; otherwise the new entry waits under another name, from
+which the next reader takes it if the run stopped before the exchange.
+Tables can also grow by deliveries, each a partition of its own.  The root defaults to the
 session's warehouse folder, which on a cluster is shared storage.
 """
 
 from __future__ import annotations
 
+import re
 import threading
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Runs of one process take turns at changing catalog entries.
-_SWITCH = threading.Lock()
+_SWITCH = threading.RLock()
+# Name of a new catalog entry until it takes the old one's place.
+NEXT = "__next"
+# Partition column of tables that grow by deliveries, and the delivery that a full load counts as.
+DELIVERY, FULL_LOAD = "delivery", "full-load"
+
+
+@dataclass(frozen=True)
+class Version:
+    """A written version of a table that readers do not see yet."""
+
+    database: str
+    table: str
+    location: str
+    rows: DataFrame
+    partition_by: tuple[str, ...] = ()
 
 
 @dataclass
@@ -65,28 +85,92 @@ class Lakehouse:
         With ``keep_schema`` an existing table's schema must equal the new
         rows' schema, so a changed input cannot silently retype a table.
         """
-        self.ensure_database(database)
-        if keep_schema and self.exists(database, table):
-            current = self.spark.table(self.name(database, table)).schema
+        if keep_schema:
+            self._check_schema(df, database, table)
+        return self.publish(self.write(df, database, table, partition_by))
+
+    def _check_schema(self, df: DataFrame, database: str, table: str) -> None:
+        if self.exists(database, table):
+            current = [f for f in self.spark.table(self.name(database, table)).schema if f.name != DELIVERY]
             if [(f.name, f.dataType) for f in current] != [(f.name, f.dataType) for f in df.schema]:
-                raise ValueError(f"schema of {database}.{table} would change: {current.simpleString()} "
-                                 f"-> {df.schema.simpleString()}")
+                raise ValueError(f"schema of {database}.{table} would change: {current} -> {df.schema.simpleString()}")
+
+    def write(self, df: DataFrame, database: str, table: str, partition_by: list[str] | None = None) -> Version:
+        """Write a new version; readers keep the current one until :meth:`publish`."""
+        self.ensure_database(database)
         target = f"{self.location(database, table)}/version-{uuid.uuid4().hex}"
         df.write.partitionBy(*partition_by or []).format(self.fmt).save(target)
-        self._switch(database, table, target, df, partition_by)
-        self._written[database, table] = target, df.schema
-        return self.table(database, table)
+        return Version(database, table, target, self.spark.read.schema(df.schema).format(self.fmt).load(target),
+                       tuple(partition_by or ()))
 
-    def _switch(self, database: str, table: str, target: str, df: DataFrame, partition_by: list[str] | None) -> None:
-        """Point the catalog entry at a finished version; the files of earlier ones stay."""
+    def publish(self, version: Version) -> DataFrame:
+        """Make a written version the table's current one; the files of earlier ones stay."""
+        database, table, schema = version.database, version.table, version.rows.schema
         name = self.name(database, table)
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        with _SWITCH:
+            if self.exists(database, table) and not version.partition_by and not self._partitions(database, table) \
+                    and self.spark.table(name).schema == schema:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{version.location}'")
+            else:
+                following = self._create_next(database, table, schema, version.partition_by, version.location)
+                if version.partition_by:
+                    self.spark.sql(f"ALTER TABLE {following} RECOVER PARTITIONS")
+                self._exchange(database, table)
+        self._written[database, table] = version.location, schema
+        return self.table(database, table)
+
+    def _create_next(self, database: str, table: str, schema: StructType, partition_by: Sequence[str], location: str) -> str:
+        following = self.name(database, table + NEXT)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
         partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {following}")
+        self.spark.sql(f"CREATE TABLE {following} ({columns}) USING {self.fmt} {partitions} LOCATION '{location}'")
+        return following
+
+    def _exchange(self, database: str, table: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(database, table)}")
+        self._take_next(database, table)
+
+    def _take_next(self, database: str, table: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(database, table + NEXT)} RENAME TO {self.name(database, table)}")
+
+    def _partitions(self, database: str, table: str) -> list[str]:
+        """Names of the partition columns."""
+        return [c.name for c in self.spark.catalog.listColumns(f"{database}.{table}") if c.isPartition]
+
+    def deliveries(self, database: str, table: str) -> set[str]:
+        """Ids of the deliveries that a table holds."""
+        if not self.exists(database, table) or self._partitions(database, table) != [DELIVERY]:
+            return set()
+        return {r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.name(database, table)}").collect()}
+
+    def append(self, df: DataFrame, database: str, table: str, delivery: str) -> None:
+        """Add a delivery's rows as a partition of their own, once; no stored row is written again.
+
+        A table from a full load is taken over as it lies, as the first partition.
+        """
+        if not re.fullmatch(r"[\w.-]+", delivery, re.ASCII):
+            raise ValueError(f"a delivery id holds letters, digits, '_', '.' and '-' only: {delivery!r}")
+        if delivery in self.deliveries(database, table):
+            return
+        self._check_schema(df, database, table)
+        self.ensure_database(database)
+        name = self.name(database, table)
         with _SWITCH:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {self.fmt} {partitions} LOCATION '{target}'")
-            if partition_by:
-                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            loaded = self.exists(database, table)
+            if not loaded or self._partitions(database, table) != [DELIVERY]:
+                schema = StructType([*df.schema, StructField(DELIVERY, StringType())])
+                following = self._create_next(database, table, schema, [DELIVERY],
+                                              f"{self.location(database, table)}/deliveries-{uuid.uuid4().hex}")
+                if loaded:
+                    place = next(r.data_type for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+                                 if r.col_name == "Location")
+                    self.spark.sql(f"ALTER TABLE {following} ADD PARTITION ({DELIVERY}='{FULL_LOAD}') LOCATION '{place}'")
+                self._exchange(database, table)
+        target = f"{self.location(database, table)}/delivery-{uuid.uuid4().hex}"
+        df.write.format(self.fmt).save(target)
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({DELIVERY}='{delivery}') LOCATION '{target}'")
+        self.forget(database, table)
 
     def forget(self, database: str, table: str) -> None:
         """Read a table as the catalog has it again, after changing its partitions there."""
@@ -97,11 +181,19 @@ class Lakehouse:
         if (database, table) in self._written:
             target, schema = self._written[database, table]
             return self.spark.read.schema(schema).format(self.fmt).load(target)
+        self.exists(database, table)
         self.spark.catalog.refreshTable(f"{database}.{table}")
         return self.spark.table(self.name(database, table))
 
     def exists(self, database: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{database}.{table}")
+        """Whether the catalog has the table; an exchange that a stopped run left half done is finished first."""
+        catalog = self.spark.catalog
+        if catalog.tableExists(f"{database}.{table}"):
+            return True
+        with _SWITCH:
+            if not catalog.tableExists(f"{database}.{table}") and catalog.tableExists(f"{database}.{table}{NEXT}"):
+                self._take_next(database, table)
+            return catalog.tableExists(f"{database}.{table}")
 
 
 def layer_inventory(spark: SparkSession, database: str) -> DataFrame:

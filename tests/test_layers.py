@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from estatelake.plans import layers
 from estatelake.plans.common import fact_from_folder
+from estatelake.plans.deliveries import merge_deal_corrections
 from estatelake.schemas import DEALS
 from estatelake.sources.catalog import Lakehouse, layer_inventory, lineage_query
 from estatelake.sources.csv import csv_scan, read_csv_by_header
@@ -59,10 +60,10 @@ def test_merge_equals_full_rebuild_and_is_idempotent(spark, lake):
     for name in ("customers", "property_units", "agents", "listings"):
         layers.ingest_table(lake, read_input(spark, source, name), name, None, at)
     layers.publish_silver(spark, lake, as_of="2024-06-30")
-    merged = normalise(layers.merge_deal_corrections(spark, raw_deals.filter(~early), lake).collect())
+    merged = normalise(merge_deal_corrections(spark, raw_deals.filter(~early), lake).collect())
     full = normalise(fact_from_folder(spark, source, "2024-06-30").collect())
     assert merged == full
-    assert normalise(layers.merge_deal_corrections(spark, raw_deals.filter(~early), lake).collect()) == full
+    assert normalise(merge_deal_corrections(spark, raw_deals.filter(~early), lake).collect()) == full
 
 
 def test_csv_read_binds_columns_by_header_and_keeps_bad_rows(spark, scratch_dir):
@@ -116,13 +117,13 @@ def test_merge_moves_a_key_between_months_and_drops_an_emptied_month(spark, lake
                         ("agents", agents), ("listings", listings)):
         layers.ingest_table(lake, frame(spark, []), name, None, at)
     layers.publish_silver(spark, lake, as_of="2024-06-30")
-    merged = layers.merge_deal_corrections(spark, batch, lake)
+    merged = merge_deal_corrections(spark, batch, lake)
     got = sorted((r.transaction_id, r.year_month, r.customer_id) for r in merged.collect())
     # T1's copy from the batch sorts first (C1 < C5) and moves it to May; T2's batch copy sorts after.
     assert got == [("T1", "2020-05", "C1"), ("T2", "2020-02", "C1"), ("T3", "2020-02", "C1")]
     months = {r[0] for r in spark.sql(f"SHOW PARTITIONS {lake.silver}.{layers.FACT_TABLE}").collect()}
     assert months == {"year_month=2020-02", "year_month=2020-05"}
-    again = layers.merge_deal_corrections(spark, batch, lake)
+    again = merge_deal_corrections(spark, batch, lake)
     assert sorted((r.transaction_id, r.year_month, r.customer_id) for r in again.collect()) == got
 
 
@@ -152,11 +153,29 @@ def test_successive_merges_equal_a_full_rebuild(spark, lake):
     layers.ingest_table(lake, deals(spark, first), "deals", "transaction_id", at)
     layers.publish_silver(spark, lake, as_of="2024-06-30")
     for batch in [*batches, batches[0], batches[1]]:
-        fact = layers.merge_deal_corrections(spark, deals(spark, batch), lake)
+        fact = merge_deal_corrections(spark, deals(spark, batch), lake)
     merged = normalise(fact.collect())
     assert sorted((r.transaction_id, r.customer_id) for r in fact.collect()) == [("T0", "C1"), ("T1", "C1"), ("T2", "C1")]
     layers.publish_silver(spark, lake, as_of="2024-06-30")
     assert normalise(layers.read_fact(lake).collect()) == merged
+    layers.ingest_table(lake, deals(spark, first), "deals", "transaction_id", at)
+    layers.publish_silver(spark, lake, as_of="2024-06-30")
+    assert [r.transaction_id for r in layers.read_fact(lake).collect()] == ["T0"]
+
+
+@pytest.mark.parametrize("schema", ["id long", "id long, more string"])
+def test_a_run_that_stops_while_changing_the_catalog_leaves_a_table(spark, lake, monkeypatch, schema):
+    lake.overwrite(spark.createDataFrame([(1,)], "id long"), lake.silver, "t")
+
+    def stop(*_):
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(Lakehouse, "_take_next", stop)
+        lake.overwrite(spark.createDataFrame([], schema), lake.silver, "t")
+        stop()
+    later = Lakehouse(spark, root=lake.root, bronze=lake.bronze, silver=lake.silver, gold=lake.gold)
+    assert later.exists(lake.silver, "t") and later.table(lake.silver, "t").count() == 0
 
 
 def test_csv_files_with_different_column_orders_and_bad_fields(spark, scratch_dir):
