@@ -128,6 +128,12 @@ def clean_agents(df: DataFrame) -> DataFrame:
     })
 
 
+def listing_rules() -> list[Column]:
+    """Validity rules of a raw listing."""
+    return [F.col("listing_id").isNotNull(), F.col("property_id").isNotNull(),
+            F.col("listed_price") > 0, F.col("days_on_market") >= 0]
+
+
 def clean_listings(df: DataFrame) -> DataFrame:
     """The highest-priced valid listing of each property, with a standardised channel.
 
@@ -135,9 +141,6 @@ def clean_listings(df: DataFrame) -> DataFrame:
     columns sort first.  Picked with a keyed ``min`` so the choice merges on
     the map side and does not depend on partitioning.
     """
-    valid = keep_valid(df, [
-        F.col("listing_id").isNotNull(), F.col("property_id").isNotNull(),
-        F.col("listed_price") > 0, F.col("days_on_market") >= 0,
-    ])
+    valid = keep_valid(df, listing_rules())
     best = best_row_per_key(valid, ["property_id"], [("listed_price", False), ("listing_id", True)])
     return _fill_then_normalize(best, ("listing_channel",))

@@ -124,3 +124,84 @@ def interaction_funnel_by_property(interactions: DataFrame, clean_deals: DataFra
             .withColumn("conversion_rate", F.try_divide("converted_buyers", "interested_buyers")))
     ranked = _rank_by_value(_rank_by_value(both, "interested_buyers", "interest_rank"), "conversion_rate", "conversion_rank")
     return ranked.select("property_id", *counts, "conversion_rate", "interest_rank", "conversion_rank")
+
+
+def customer_360(customers: DataFrame, deals: DataFrame, interactions: DataFrame, metrics: DataFrame) -> DataFrame:
+    """One row per clean buyer with purchases, web interactions and monthly activity.
+
+    ``customers`` and ``deals`` are clean, the others raw.  An event counts once however often it was delivered.  Of
+    several rows for one month each counter takes its largest value; months are told apart as written, but for the four
+    ways of writing a year and a month.  Without activity, counts and sums are 0 and dates NULL.  All four parts are
+    totals per buyer, so the joins need no further shuffle and a busy buyer is one row.
+    """
+    bought = deals.groupBy("customer_id").agg(
+        F.count("*").alias("purchases"), F.sum("deal_price").alias("total_spent"),
+        F.min("deal_date").alias("first_deal_date"), F.max("deal_date").alias("last_deal_date"))
+    events = interactions.select("interaction_id", "customer_id", "interaction_time").dropDuplicates(["interaction_id"])
+    seen = events.groupBy("customer_id").agg(
+        F.count("*").alias("interactions"), F.max("interaction_time").alias("last_interaction"))
+    counters = ["visits", "inquiries", "saved_listings"]
+    written = F.regexp_extract("year_month", r"\A(\d{4})[-/](0?[1-9]|1[0-2])\z", 1)
+    month = F.when(written != "", F.concat(written, F.lit("-"), F.lpad(F.regexp_extract("year_month", r"(\d+)\z", 1), 2, "0")))
+    active = (metrics.groupBy("customer_id", F.coalesce(month, "year_month").alias("month"))
+              .agg(*[F.max(c).alias(c) for c in counters])
+              .groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in counters]))
+    joined = customers.join(bought, "customer_id", "left").join(seen, "customer_id", "left").join(active, "customer_id", "left")
+
+    def or_zero(column: str, kind: str = "bigint") -> Column:
+        return F.coalesce(F.col(column), F.lit(0)).cast(kind).alias(column)
+
+    return joined.select(
+        "customer_id", "segment", "home_city", "income_band", or_zero("purchases"), or_zero("total_spent", "double"),
+        "first_deal_date", "last_deal_date", or_zero("interactions"), "last_interaction", *map(or_zero, counters))
+
+
+def deal_lead_attribution(deals: DataFrame, interactions: DataFrame, lookback_days: int = 90) -> DataFrame:
+    """Per clean deal, the buyer's web events in the ``lookback_days`` days before the deal's date.
+
+    ``touches`` counts them, on any property, each event once.  Of events at the same time, the one with the smaller
+    id is the earlier.  The time covered is whole days, so events are first summed per buyer and day, and only the
+    days on which a buyer bought are looked up: however busy the buyer, the calendar bounds both.  Days are
+    matched within spans of ``lookback_days`` days, of which a deal's time covers parts of at most two.
+    """
+    event = F.struct("interaction_time", "interaction_id", F.expr("lower(trim(interaction_type))").alias("type"))
+    days = (interactions.where(F.col("customer_id").isNotNull()).dropDuplicates(["interaction_id"])
+            .groupBy("customer_id", F.unix_date(F.to_date("interaction_time")).alias("event_day"))
+            .agg(F.count("*").alias("n"), F.min(event).alias("first"), F.max(event).alias("last"))
+            .withColumn("span", F.floor(F.col("event_day") / lookback_days)))
+    deal_day = F.unix_date("deal_date").alias("deal_day")
+    wanted = (deals.where(F.col("customer_id").isNotNull()).select("customer_id", deal_day).distinct()
+              .select("customer_id", "deal_day", F.explode(F.array_distinct(F.array(*[
+                  F.floor((F.col("deal_day") - back) / lookback_days) for back in (1, lookback_days)]))).alias("span")))
+    touches = (wanted.join(days, ["customer_id", "span"])
+               .where((F.col("event_day") < F.col("deal_day")) & (F.col("event_day") >= F.col("deal_day") - lookback_days))
+               .groupBy("customer_id", "deal_day")
+               .agg(F.sum("n").alias("touches"), F.min("first").alias("first"), F.max("last").alias("last")))
+    return deals.select("*", deal_day).join(touches, ["customer_id", "deal_day"], "left").select(
+        "transaction_id", "customer_id", "deal_price", F.coalesce("touches", F.lit(0)).alias("touches"),
+        F.col("first.type").alias("first_touch_type"), F.col("last.type").alias("last_touch_type"),
+        F.col("last.interaction_time").alias("last_touch_at"))
+
+
+def properties_with_shared_buyers(interactions: DataFrame, chunk: int = 500) -> DataFrame:
+    """Per pair of properties that the same buyers looked at: how many did, and their share of all who saw either.
+
+    Any event counts, and repeated ones change nothing.  A buyer's properties are dealt out to chunks of about ``chunk``,
+    and each pair of chunks is matched on its own, so the pairs of a very active buyer are made by many tasks.
+    """
+    seen = (interactions.where("customer_id IS NOT NULL AND property_id IS NOT NULL")
+            .select("customer_id", "property_id").distinct())
+    chunks = seen.groupBy("customer_id").agg(F.ceil(F.count("*") / chunk).alias("chunks")).where("chunks > 1")
+    dealt = (seen.join(chunks, "customer_id", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
+             .withColumn("own", F.pmod(F.xxhash64("property_id"), "chunks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+             .select("customer_id", "property_id", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    a, b = (dealt.withColumnsRenamed({"property_id": f"property_{side}", "own": f"own_{side}"}) for side in "ab")
+    pairs = (a.join(b, ["customer_id", "low", "high"])
+             .where("property_a < property_b AND (low = high OR own_a <> own_b)")
+             .groupBy("property_a", "property_b").agg(F.count("*").alias("shared_buyers")))
+    buyers = seen.groupBy("property_id").agg(F.count("*").alias("n"))
+    for side in "ab":
+        pairs = pairs.join(buyers.withColumnsRenamed({"property_id": f"property_{side}", "n": f"n_{side}"}), f"property_{side}")
+    return pairs.select("property_a", "property_b", "shared_buyers",
+                        (F.col("shared_buyers") / (F.col("n_a") + F.col("n_b") - F.col("shared_buyers"))).alias("similarity"))

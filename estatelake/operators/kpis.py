@@ -42,14 +42,14 @@ def monthly_sales(fact: DataFrame) -> DataFrame:
     return fact.groupBy("year_month").agg(_rows().alias("total_sales"))
 
 
-def agent_totals(fact: DataFrame) -> DataFrame:
+def agent_totals(fact: DataFrame, by: tuple[str, ...] = ("agent_id", "agent_city")) -> DataFrame:
     """Per (agent_id, agent_city): deals, revenue, commission and the rounded-ratio sum.
 
     agent_city is a function of agent_id in the fact, so this is one row per
     agent.  The shared pre-aggregate of the agent reports.
     """
     ratio4 = round_half_up(F.try_divide(F.col("commission_amount"), F.col("deal_price")), 4)
-    return fact.groupBy("agent_id", "agent_city").agg(
+    return fact.groupBy(*by).agg(
         _rows().alias("deals"),
         F.sum("deal_price").alias("revenue"),
         F.sum("commission_amount").alias("total_commission"),
@@ -59,6 +59,12 @@ def agent_totals(fact: DataFrame) -> DataFrame:
     )
 
 
+def agent_totals_of_deals(deals: DataFrame, agents: DataFrame) -> DataFrame:
+    """The same totals from clean deals and agents: deals are summed first, so a busy agent is one row in the join."""
+    totals = agent_totals(deals, by=("agent_id",)).join(agents.select("agent_id", "agent_city"), "agent_id", "left")
+    return totals.withColumn("agent_city", F.coalesce("agent_city", F.lit(UNKNOWN)))
+
+
 def _mean_ratio() -> F.Column:
     return F.try_divide(F.col("ratio_sum").cast("double"), F.col("ratio_count").cast("double"))
 
@@ -145,8 +151,12 @@ def monthly_revenue_by_city(fact: DataFrame) -> DataFrame:
 
 def agent_ranking(fact: DataFrame) -> DataFrame:
     """Agents ranked by deal value within their own agent city (not the deal city)."""
-    totals = fact.groupBy("agent_id", "agent_city").agg(F.sum("deal_price").alias("revenue"))
-    return global_rank(totals, "revenue", "rank", by=("agent_city",))
+    return rank_agents(agent_totals(fact))
+
+
+def rank_agents(totals: DataFrame) -> DataFrame:
+    """The ranking from :func:`agent_totals`."""
+    return global_rank(totals.select("agent_id", "agent_city", "revenue"), "revenue", "rank", by=("agent_city",))
 
 
 def revenue_by_property_category(fact: DataFrame) -> DataFrame:
@@ -224,7 +234,11 @@ def agent_scorecard(fact: DataFrame) -> DataFrame:
     One aggregate feeds both ranks, so the fact is scanned and shuffled once;
     the ranks run over range-partitioned slices of the per-agent rows.
     """
-    totals = agent_totals(fact)
+    return score_agents(agent_totals(fact))
+
+
+def score_agents(totals: DataFrame) -> DataFrame:
+    """The scorecard from :func:`agent_totals`."""
     ranked = global_rank(totals, "total_commission", "commission_rank")
     ranked = global_rank(ranked, "revenue", "city_rank", by=("agent_city",))
     return ranked.select(

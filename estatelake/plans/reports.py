@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelake.operators import approx, cleaners, engagement, fact as fact_ops, kpis, quality
+from estatelake.operators import approx, cleaners, engagement, fact as fact_ops, kpis, markets, quality
 from estatelake.operators.anomaly import deal_anomalies
 from estatelake.operators.sizing import materialize
 from estatelake.plans.common import AsOf, as_of_column, fact_from_folder
@@ -73,7 +73,6 @@ customer_purchase_frequency = _kpi(kpis.customer_purchase_frequency)
 property_demand = _kpi(kpis.property_demand)
 buyer_type = _kpi(kpis.buyer_type)
 running_revenue = _kpi(kpis.running_revenue)
-agent_ranking = _kpi(kpis.agent_ranking)
 revenue_by_property_category = _kpi(kpis.revenue_by_property_category)
 sales_by_income_band = _kpi(kpis.sales_by_income_band)
 commission_efficiency = _kpi(kpis.commission_efficiency)
@@ -83,7 +82,6 @@ market_speed_analysis = _kpi(kpis.market_speed_analysis)
 fastest_selling_category = _kpi(kpis.fastest_selling_category)
 high_value_buyers = _kpi(kpis.high_value_buyers)
 premium_buyers = _kpi(kpis.premium_buyers)
-agent_scorecard = _kpi(kpis.agent_scorecard)
 listing_price_realisation = _kpi(kpis.listing_price_realisation)
 listing_price_realisation_by_city = _kpi(kpis.listing_price_realisation_by_city)
 monthly_revenue_by_city = _kpi(kpis.monthly_revenue_by_city)
@@ -103,6 +101,16 @@ critical_key_nulls = _kpi(quality.critical_key_nulls)
 null_date_check = _kpi(quality.null_date_check)
 
 
+def agent_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agents ranked by deal value within their own agent city."""
+    return kpis.rank_agents(kpis.agent_totals_of_deals(clean_deals(spark, source_dir), clean_agents(spark, source_dir)))
+
+
+def agent_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per agent: deals, revenue, commission, global and city ranks, mean ratio."""
+    return kpis.score_agents(kpis.agent_totals_of_deals(clean_deals(spark, source_dir), clean_agents(spark, source_dir)))
+
+
 def future_date_check(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     """Fact deals by whether they are dated after ``as_of`` (also the fact's reference date)."""
     return quality.future_date_check(fact_from_folder(spark, source_dir, as_of), as_of_column(as_of))
@@ -194,3 +202,39 @@ def reference_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
         {"customer_id": ("customers", raw["customers"], cleaners.clean_customers(raw["customers"])),
          "property_id": ("property_units", raw["property_units"], cleaners.clean_property_units(raw["property_units"])),
          "agent_id": ("agents", raw["agents"], cleaners.clean_agents(raw["agents"]))})
+
+
+def _inputs(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
+    return [read_input(spark, source_dir, name) for name in names]
+
+
+def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One profile per buyer for segmentation and targeting."""
+    return engagement.customer_360(clean_customers(spark, source_dir), clean_deals(spark, source_dir),
+                                   *_inputs(spark, source_dir, "interactions", "customer_monthly_metrics"))
+
+
+def deal_lead_attribution(spark: SparkSession, source_dir: str, lookback_days: int = 90) -> DataFrame:
+    """The web activity that preceded each deal."""
+    return engagement.deal_lead_attribution(clean_deals(spark, source_dir), *_inputs(spark, source_dir, "interactions"),
+                                            lookback_days)
+
+
+def properties_with_shared_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of properties that interest the same buyers, to show similar offers."""
+    return engagement.properties_with_shared_buyers(*_inputs(spark, source_dir, "interactions"))
+
+
+def monthly_trend_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months in which a city's deals or revenue break with the past year."""
+    return markets.monthly_trend_anomalies(clean_deals(spark, source_dir))
+
+
+def repeat_sales_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly price index per property city from repeated sales of the same property."""
+    return markets.repeat_sales_price_index(clean_deals(spark, source_dir), clean_property_units(spark, source_dir))
+
+
+def time_to_sale_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long properties of each type take to sell."""
+    return markets.time_to_sale_curves(*_inputs(spark, source_dir, "listings"), clean_property_units(spark, source_dir))

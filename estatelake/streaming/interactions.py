@@ -28,9 +28,12 @@ def read_interaction_stream(spark: SparkSession, landing_dir: str, max_files_per
     return reader.parquet(landing_dir)
 
 
-def _event_time(column: str) -> F.Column:
-    # Watermarks need a TIMESTAMP; the local wall-clock value is read in the session time zone.
-    return F.col(column).cast("timestamp")
+def _event_time() -> F.Column:
+    """When an event happened, but no later than it was received: a date in the future must not move the watermark.
+
+    Watermarks need a TIMESTAMP; the local wall-clock value is read in the session time zone.
+    """
+    return F.least("interaction_time", "received_at").cast("timestamp")
 
 
 def ingest_interactions(spark: SparkSession, landing_dir: str, lake: Lakehouse, checkpoint: str,
@@ -38,24 +41,25 @@ def ingest_interactions(spark: SparkSession, landing_dir: str, lake: Lakehouse,
     """Store each event once in ``bronze_interactions``, all seven columns unchanged, however late it lands.
 
     Copies of an event share their receipt time, so a micro-batch is compared
-    with the stored events of its own receipt dates only.  The table is
-    partitioned by receipt date and batch; a batch that is run again after a
-    failure replaces its own partitions and is not compared with them.
+    with the stored events of its own span of receipt dates only.  Each batch is one
+    partition, sorted by receipt time, so the statistics of its few files show
+    whether they hold such dates.  A batch that is run again after a failure
+    replaces its own partition and is not compared with it.
     """
     fields = INTERACTIONS.fieldNames()
     lake.ensure_database(lake.bronze)
     table = lake.name(lake.bronze, BRONZE_TABLE)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in INTERACTIONS)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, received_date date, batch_id bigint) USING {lake.fmt} "
-              f"PARTITIONED BY (received_date, batch_id) LOCATION '{lake.location(lake.bronze, BRONZE_TABLE)}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, batch_id bigint) USING {lake.fmt} "
+              f"PARTITIONED BY (batch_id) LOCATION '{lake.location(lake.bronze, BRONZE_TABLE)}'")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        events = (batch.dropDuplicates(["interaction_id"])
-                  .select(*fields, F.to_date("received_at").alias("received_date"), F.lit(batch_id).alias("batch_id")))
-        dates = [r[0] for r in events.select("received_date").distinct().collect()]
+        events = batch.dropDuplicates(["interaction_id"]).select(*fields, F.lit(batch_id).alias("batch_id"))
+        first, last = events.agg(*[F.to_date(f("received_at")) for f in (F.min, F.max)]).first()
         stored = (batch.sparkSession.table(table)
-                  .where(F.col("received_date").isin(dates) & (F.col("batch_id") != batch_id)).select("interaction_id"))
-        new = events.join(stored, "interaction_id", "left_anti").select(events.columns).checkpoint()
+                  .where(F.col("received_at").between(F.lit(first), F.date_add(F.lit(last), 1)) & (F.col("batch_id") != batch_id))
+                  .select("interaction_id"))
+        new = events.join(stored, "interaction_id", "left_anti").select(events.columns).sort("received_at").checkpoint()
         # The stream has a session of its own, so the setting stays there.
         batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         new.write.insertInto(table, overwrite=True)
@@ -79,7 +83,7 @@ def on_time_daily_counts(events: DataFrame, max_delay: str) -> DataFrame:
     """
     late = F.col("received_at") > F.col("interaction_time") + F.expr(f"INTERVAL {max_delay}")
     on_time = events.filter(~F.coalesce(late, F.lit(True)))
-    return (on_time.withColumn("__event", _event_time("interaction_time"))
+    return (on_time.withColumn("__event", _event_time())
             .withWatermark("__event", max_delay)
             .dropDuplicatesWithinWatermark(["interaction_id"])
             .groupBy(F.window("__event", "1 day").alias("__day"),

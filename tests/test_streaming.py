@@ -110,6 +110,20 @@ def test_daily_counts_exclude_late_events_and_count_ids_once(spark, lake, scratc
                    (D(2024, 5, 1), None): 1, (D(2024, 5, 6), "view"): 1}
 
 
+def test_an_event_dated_in_the_future_silences_no_other(spark, lake, scratch_dir):
+    landing, checkpoint = _paths(scratch_dir)
+    start = dt.datetime(2024, 5, 1, 12, 0, 0)
+    for n in range(3):
+        now = start + dt.timedelta(days=n)
+        rows = [{"interaction_id": f"I{n}-{i}", "interaction_type": "view", "interaction_time": now, "received_at": now}
+                for i in range(4)]
+        rows[0]["interaction_time"] = now + dt.timedelta(days=300)  # made-up clock error
+        _events(spark, rows).write.mode("append").parquet(landing)
+        run_to_completion(interaction_streams.count_interactions_by_day(spark, landing, lake, checkpoint))
+    counts = interaction_streams.daily_interaction_counts(spark, lake).collect()
+    assert sorted(r.interactions for r in counts) == [1, 1, 1, 3, 3, 3]
+
+
 def test_incremental_file_ingest_reads_each_file_once(spark, lake, scratch_dir):
     landing, checkpoint = _paths(scratch_dir)
     raw = read_input(spark, data_dir("sf0.001"), "deals")
