@@ -93,9 +93,9 @@ def find_pii(docs: DataFrame, text: str = "text", output: str = "pii") -> DataFr
     """Add ``output``: the document's spans by start, as (start, rank, end, kind, value, score).
 
     Positions are code points, the end is exclusive.  Spans of different kinds may overlap.
-    An existing column named ``output`` is replaced.
+    An existing column named ``output``, in large or small letters, is replaced.
     """
-    kept = [F.col(f"`{c}`") for c in docs.columns if c != output]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != output.lower()]
     row = docs.select(F.struct(*kept).alias("row"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("body"))
     found = row.select("*", *(F.regexp_extract_all("body", F.lit(r.pattern), F.lit(int(r.ahead > 0))).alias(f"found_{r.kind}")
                               for r in RULES))
@@ -111,7 +111,7 @@ def mask_pii(docs: DataFrame, text: str = "text", min_score: float = 0.5) -> Dat
     Where spans overlap, the first one names the placeholder and all covered text goes.  NULL text stays NULL.
     """
     name = "pii_spans"
-    while name in docs.columns:
+    while name in map(str.lower, docs.columns):
         name += "_"
     masked = F.expr(f"""
         aggregate(filter(`{name}`, s -> s.score >= {min_score}), struct(0 AS at, '' AS out),
