@@ -7,12 +7,14 @@ their bullets or numbers, and table cells are aligned in columns.
 
 Any input gives a result: unknown tags are inline, unmatched end tags are ignored,
 and what is open at the end is closed.  NULL pages give NULL, empty ones an empty text.
-Both steps use stacks of their own, so deep nesting is no problem.
+Both steps use stacks of their own, so deep nesting is no problem, and take time in
+proportion to the page, however broken it is.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -22,16 +24,17 @@ from pyspark.sql import functions as F
 
 #: Quotes delimit a value only directly after the equals sign; elsewhere, and where unclosed, they are ordinary signs.
 ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>"'][^\s>]*+)))?+""")
-MARKUP = re.compile(rf"""<(?:!--.*?(?:-->|\Z) | [!?][^>]*+> |
+MARKUP = re.compile(rf"""<(?:!--(?:.*?-->|(?P<unclosed>)) | [!?][^>]*+> |
                         (?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)
                         (?P<attributes>(?:[\s/]++|{ATTRIBUTE.pattern})*+)>)""", re.S | re.X)
-HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is text up to their end tag.
 RAW = frozenset("script style textarea title iframe noembed noframes".split())
-INVISIBLE = frozenset("head title script style template noscript iframe noembed noframes datalist area param".split())
+INVISIBLE = frozenset("head title script style template noscript iframe noembed noframes datalist area param rp".split())
 #: What an open head may hold; anything else ends it.
 HEAD_CONTENT = frozenset("base link meta title style script noscript template".split())
 #: Line breaks before and after: 1 starts a new line, 2 leaves an empty one.
@@ -44,7 +47,7 @@ IMPLIED_ENDS = {
     "li": ({"li"}, LISTS), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "td": ({"td", "th"}, TABLE), "th": ({"td", "th"}, TABLE), "tr": ({"tr"}, TABLE), "caption": ({"caption"}, TABLE),
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "caption"}, TABLE)),
-    "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option", "optgroup"}, {"select"}),
+    "rt": ({"rt", "rp"}, {"ruby"}), "rp": ({"rt", "rp"}, {"ruby"}), "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option", "optgroup"}, {"select"}),
 }
 ENDS_PARAGRAPH = frozenset(BLOCKS) - {"li", "dt", "dd", "tr", "caption", "option", "legend", "body", "html"}
 #: An end tag or implied end does not reach beyond these.
@@ -58,39 +61,57 @@ class Element:
     children: list = field(default_factory=list)
 
     @property
-    def visible(self) -> bool:
+    def displayed(self) -> bool:
         own = self.attributes
-        return not (self.tag in INVISIBLE or own and ("hidden" in own or HIDDEN_STYLE.search(own.get("style", ""))))
+        return not (self.tag in INVISIBLE or own and ("hidden" in own or NOT_DISPLAYED.search(own.get("style", ""))))
+
+    def seen(self, around: bool) -> bool:
+        """Whether its own text is visible, given whether that of the element around it is."""
+        styles = VISIBILITY.findall(self.attributes.get("style", "")) if self.attributes else ()
+        return styles[-1].lower() == "visible" if styles else around
+
+    def number(self, name: str, default: int) -> int:
+        value = self.attributes.get(name, "").strip()
+        return int(value) if re.fullmatch("-?[0-9]{1,8}", value) else default
 
 
 def build_tree(html: str) -> Element:
     root = Element("html")
     open_ = [root]
+    #: Where the open elements of each tag stand, so that none has to be searched for.
+    places: dict[str, list[int]] = defaultdict(list)
+
+    def enter(element: Element) -> None:
+        places[element.tag].append(len(open_))
+        open_.append(element)
+
+    def leave(down_to: int) -> None:
+        while len(open_) > down_to:
+            places[open_.pop().tag].pop()
 
     def close(tags: set[str] | frozenset[str], barriers: set[str] | frozenset[str]) -> None:
-        for at in range(len(open_) - 1, 0, -1):
-            if open_[at].tag in tags:
-                del open_[at:]
-                return
-            if open_[at].tag in barriers:
-                return
+        last = max((places[tag][-1] for tag in tags if places.get(tag)), default=0)
+        if last and last >= max((places[tag][-1] for tag in barriers if places.get(tag)), default=0):
+            leave(last)
 
     def add_text(text: str) -> None:
         if open_[-1].tag == "head" and SPACE.sub("", text):
-            open_.pop()
+            leave(len(open_) - 1)
         open_[-1].children.append(unescape(text))
 
-    at = 0
-    while match := MARKUP.search(html, at):
+    at, last = 0, html.rfind(">") + 1 or html.find("<!--") + 4  # no tag ends after this place
+    while match := MARKUP.search(html, at, last):
         if match.start() > at:
             add_text(html[at : match.start()])
         at = match.end()
+        if match["unclosed"] is not None:
+            return root
         tag = (match["tag"] or "").lower()
         if match["end"]:
             close({tag}, SCOPES - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else TABLE - {tag})
         elif tag:
             if open_[-1].tag == "head" and tag not in HEAD_CONTENT:
-                open_.pop()
+                leave(len(open_) - 1)
             if tag in ENDS_PARAGRAPH:
                 close({"p"}, SCOPES)
             if tag in IMPLIED_ENDS:
@@ -103,10 +124,11 @@ def build_tree(html: str) -> Element:
                 stop = end.start() if end else len(html)
                 element.children.append(unescape(html[at:stop]) if tag in ("title", "textarea") else html[at:stop])
                 at = stop
-                open_.append(element)
+                enter(element)
             elif tag not in VOID:
-                open_.append(element)
-    add_text(html[at:])
+                enter(element)
+    rest = html[at:].partition("<!--")[0] if open_[-1].tag not in RAW else html[at:]
+    add_text(rest)
     return root
 
 
@@ -167,19 +189,40 @@ def align(rows: list[list[str]]) -> list[str]:
     return lines
 
 
-def _span(element: Element) -> int:
-    number = element.attributes.get("colspan", "1")
-    return min(max(int(number), 1), 1000) if number.isascii() and number.isdigit() and len(number) < 9 else 1
+class Grid:
+    """The rows of a table; cells go to the next column that no cell from a row above still covers."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[str]] = []
+        self.covered: list[int] = []
+        self.below: list[int] = []
+
+    def new_row(self) -> None:
+        self.covered, self.below = self.below, [max(rows - 1, 0) for rows in self.below]
+        self.rows.append([])
+
+    def add(self, text: str, columns: int, rows: int) -> None:
+        if not self.rows:
+            self.new_row()
+        row = self.rows[-1]
+        while len(row) < len(self.covered) and self.covered[len(row)]:
+            row.append("")
+        if rows > 1:
+            self.below += [0] * (len(row) + columns - len(self.below))
+            self.below[len(row) : len(row) + columns] = [rows - 1] * columns
+        row += [text] + [""] * (columns - 1)
 
 
 def render(root: Element) -> str:
     """The visible text of a tree."""
-    flows, tables, lists, verbatim = [Flow()], [], [], 0
+    flows, tables, lists, verbatim, seen = [Flow()], [], [], 0, [True]
     waiting: list[tuple[Element | str, bool]] = [(root, False)]
     while waiting:
         node, leaving = waiting.pop()
         flow = flows[-1]
         if isinstance(node, str):
+            if not seen[-1]:
+                continue
             if verbatim:
                 flow.add_lines(node.expandtabs().split("\n"))
             else:
@@ -189,20 +232,23 @@ def render(root: Element) -> str:
         cell = tag in ("td", "th") and bool(tables)
         breaks = 1 if lists and tag in LISTS else BLOCKS.get(tag, 0)
         if not leaving:
-            if not node.visible:
+            if not node.displayed:
                 continue
+            visible = node.seen(seen[-1])
             if tag == "br":
                 flow.breaks, flow.space = flow.breaks + 1, False
                 continue
             if tag == "img":
-                flow.add(node.attributes.get("alt", ""))
+                flow.add(node.attributes.get("alt", "") if visible else "")
                 continue
+            seen.append(visible)
             if breaks:
                 flow.new_line(breaks)
             if tag in LISTS:
-                start = node.attributes.get("start", "")
-                lists.append([tag == "ol", int(start) if start.isascii() and start.isdigit() and len(start) < 9 else 1])
+                lists.append([tag == "ol", node.number("start", 1)])
             elif tag == "li":
+                if lists:
+                    lists[-1][1] = node.number("value", lists[-1][1])
                 marker = f"{lists[-1][1]}. " if lists and lists[-1][0] else "- "
                 if lists:
                     lists[-1][1] += 1
@@ -213,14 +259,15 @@ def render(root: Element) -> str:
             elif tag == "pre":
                 verbatim += 1
             elif tag == "table":
-                tables.append([])
+                tables.append(Grid())
             elif tag == "tr" and tables:
-                tables[-1].append([])
+                tables[-1].new_row()
             elif cell:
                 flows.append(Flow())
             waiting.append((node, True))
             waiting += [(child, False) for child in reversed(node.children)]
             continue
+        seen.pop()
         if tag in LISTS:
             lists.pop()
         elif tag == "li":
@@ -231,13 +278,11 @@ def render(root: Element) -> str:
         elif tag == "pre":
             verbatim -= 1
         elif cell:
-            text = flows.pop().text()
-            if not tables[-1]:
-                tables[-1].append([])
-            tables[-1][-1] += [text] + [""] * (_span(node) - 1)
+            columns, rows = (min(max(node.number(name, 1), 1), 1000) for name in ("colspan", "rowspan"))
+            tables[-1].add(flows.pop().text(), columns, rows)
             continue
         elif tag == "table":
-            rows = [row for row in tables.pop() if any(row)]
+            rows = [row for row in tables.pop().rows if any(row)]
             flow.new_line(1)
             flow.add_lines(align(rows))
         if breaks:

@@ -1,3 +1,7 @@
+import time
+
+import pytest
+
 from estatelake.llm.html_text import build_tree, html_to_text, render
 
 PAGE = """<!doctype html><title>no</title><body><h1>Head  &amp; line</h1><p>One <b>two</b>
@@ -55,6 +59,30 @@ def test_quotes_delimit_values_only_after_an_equals_sign():
     assert {page: render(build_tree(page)) for page in cases} == cases
 
 
+def test_cells_below_a_tall_cell_keep_their_column():
+    page = "<table><tr><th rowspan=2>City<th colspan=2>Deals<tr><td>new<td>old<tr><td>Rome<td rowspan=9>1<td>2<tr><td>Oslo<td>3</table>"
+    assert render(build_tree(page)) == "City  Deals\n      new    old\nRome  1      2\nOslo         3"
+
+
+def test_numbers_visibility_and_ruby():
+    cases = {"<ol><li>a<li value=5>b<li>c<li value=x>d</ol>": "1. a\n5. b\n6. c\n7. d",
+             "<p style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no<ul><li>x": "yes\n\n- x",
+             "<ruby>kan<rp>(<rt>ji<rp>)</ruby>": "kanji", "<div style='visibility:hidden;display:none'>a<b style='visibility:visible'>b": ""}
+    assert {page: render(build_tree(page)) for page in cases} == cases
+
+
+@pytest.mark.parametrize("part", ["<a ", "<b></i>", "<div>", "<p><button><div>", "<!--", "<a b='", "</", "<td></table>", "<li><ul>", "<title>"])
+def test_broken_pages_take_linear_time(part):
+    def seconds(size: int) -> float:
+        page = part * (size // len(part))
+        start = time.process_time()
+        render(build_tree(page + "x"))
+        return time.process_time() - start
+
+    seconds(20_000)
+    assert seconds(400_000) < 20 * max(seconds(100_000), 0.02)
+
+
 def test_column(spark):
     pages = spark.createDataFrame([(1, "<p>a"), (1, "<p>a"), (None, None), (2, "")], "page_id bigint, html string")
     assert [r.t for r in pages.select(html_to_text("html").alias("t")).collect()] == ["a", "a", None, ""]
