@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelake.operators import approx, cleaners, engagement, fact as fact_ops, kpis, markets, quality
+from estatelake.operators import approx, cleaners, comparables, engagement, fact as fact_ops, kpis, markets, quality
 from estatelake.operators.anomaly import deal_anomalies
 from estatelake.operators.sizing import materialize
 from estatelake.plans.common import AsOf, as_of_column, fact_from_folder
@@ -238,3 +238,8 @@ def repeat_sales_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
 def time_to_sale_curves(spark: SparkSession, source_dir: str) -> DataFrame:
     """How long properties of each type take to sell."""
     return markets.time_to_sale_curves(*_inputs(spark, source_dir, "listings"), clean_property_units(spark, source_dir))
+
+
+def comparable_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most similar sold properties of each property, and the value they suggest."""
+    return comparables.comparable_sales(clean_property_units(spark, source_dir), clean_deals(spark, source_dir))

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from estatelake.operators.comparables import comparable_sales
 from estatelake.operators.engagement import deal_lead_attribution, properties_with_shared_buyers
 from estatelake.operators.markets import monthly_trend_anomalies, repeat_sales_price_index, time_to_sale_curves
 from estatelake.schemas import INTERACTIONS
@@ -84,3 +85,21 @@ def test_a_very_active_buyers_properties_are_paired_in_chunks(spark):
     events = frame(spark, INTERACTIONS, [{"interaction_time": dt.datetime(2020, 1, 1), "received_at": dt.datetime(2020, 1, 1), "interaction_id": f"I{i}", "customer_id": c, "property_id": p} for i, (c, p) in enumerate(seen)])
     found = {(r.property_a, r.property_b): (r.shared_buyers, r.similarity) for r in properties_with_shared_buyers(events, chunk=7).collect()}
     assert len(found) == 40 * 39 // 2 and found["P01", "P03"] == (2, 1.0) and found["P00", "P01"] == (1, 0.5)
+
+
+def test_comparables_where_most_properties_are_alike(spark):
+    pick = random.Random(2)
+    rows = [(f"P{i:03}", "flat", "rome", *((50.0, 900.0, 1990) if i % 3 else (pick.uniform(20, 400), pick.uniform(100, 9000), pick.choice([None, 1950, 2001]))))
+            for i in range(240)] + [("Q1", "villa", "rome", 9.0, 9.0, None)]
+    sold = [deal(transaction_id=f"T{i}", property_id=row[0], deal_price=100.0 + i) for i, row in enumerate(rows) if i % 4]
+
+    def distance(s, c):
+        return abs(c[3] - s[3]) / s[3] + abs(c[4] - s[4]) / s[4] + (abs(c[5] - s[5]) / 20 if c[5] and s[5] else 1)
+
+    want = {}
+    for s in rows:
+        nearest = sorted((distance(s, c), c[0]) for i, c in enumerate(rows) if i % 4 and c[0] != s[0] and c[1] == s[1])[:5]
+        want |= {(s[0], rank): (other, pytest.approx(far)) for rank, (far, other) in enumerate(nearest, 1)}
+    properties = spark.createDataFrame(rows, "property_id string, property_type string, city string, size_sqm double, list_price double, year_built int")
+    found = comparable_sales(properties, deals(spark, sold)).collect()
+    assert {(r.property_id, r.comparable_rank): (r.comparable_id, r.distance) for r in found} == want
