@@ -12,6 +12,7 @@ from estatelake.sources.catalog import Lakehouse
 from estatelake.sources.inputs import read_input
 from estatelake.streaming import deals as deal_streams
 from estatelake.streaming import interactions as interaction_streams
+from estatelake.streaming import phases as phase_streams
 from estatelake.streaming.common import run_to_completion
 from tests.builders import D, deal, deals
 from tests.compare import normalise
@@ -149,3 +150,27 @@ def test_redelivery_with_a_later_receipt_time_is_dropped(spark, lake, scratch_di
     stored = interaction_streams.bronze_interactions(lake).collect()
     assert sorted((r.interaction_id, r.received_at) for r in stored) == [
         ("I1", t0 + dt.timedelta(minutes=1)), ("I2", t0 + dt.timedelta(minutes=1))]
+
+
+def test_search_phases_follow_arrivals_and_restarts(spark, lake, scratch_dir):
+    landing, checkpoint = _paths(scratch_dir)
+    day = dt.datetime(2024, 1, 1)
+
+    def ev(i, days, late_hours=0, customer="C1", prop="P1"):
+        when = day + dt.timedelta(days=days)
+        return {"interaction_id": f"I{i}", "customer_id": customer, "property_id": prop, "interaction_time": when,
+                "received_at": when + dt.timedelta(hours=late_hours)}
+
+    future = {**ev(4, 400), "received_at": day + dt.timedelta(days=20)}  # made-up clock error
+    arrivals = [[ev(1, 0), ev(2, 9.9, prop="P2"), ev(2, 9.9, prop="P2"), ev(3, 19.85, prop=None)],
+                [future, ev(5, 20, customer=None), ev(6, 18.5, 49), ev(7, 25, customer="C2")],
+                [ev(8, 29.8, 47), ev(9, 39.8)], [ev(10, 60)]]
+    for rows in arrivals:
+        _events(spark, rows).write.mode("append").parquet(landing)
+        run_to_completion(phase_streams.maintain_search_phases(spark, landing, lake, checkpoint, gap_days=10))
+    found = sorted(tuple(r) for r in phase_streams.buyer_search_phases(lake, gap_days=10).collect())
+    at = {i: day + dt.timedelta(days=days) for i, days in ((1, 0), (4, 400), (7, 25), (8, 29.8), (9, 39.8), (10, 60))}
+    assert found == [("C1", at[1], at[8], 4, 2), ("C1", at[9], at[9], 1, 1), ("C1", at[10], at[10], 1, 1),
+                     ("C1", at[4], at[4], 1, 1), ("C2", at[7], at[7], 1, 1)]
+    still_open = lake.table(lake.gold, phase_streams.OPEN_EVENTS).where("batch_id = 3").collect()
+    assert sorted(r.interaction_id for r in still_open) == ["I10", "I4"]
