@@ -146,4 +146,4 @@ def word_encoder(path: str) -> WordEncoder:
 @lru_cache(maxsize=1)
 def spaced_word_encoder(path: str) -> SpacedWordEncoder:
     """Like :func:`word_encoder`, for tokenizers that keep white space."""
-    return SpacedWordEncoder(path, max_words=500_000)
+    return SpacedWordEncoder(path, max_words=300_000)
