@@ -183,25 +183,59 @@ def deal_lead_attribution(deals: DataFrame, interactions: DataFrame, lookback_da
         F.col("last.interaction_time").alias("last_touch_at"))
 
 
-def properties_with_shared_buyers(interactions: DataFrame, chunk: int = 500) -> DataFrame:
-    """Per pair of properties that the same buyers looked at: how many did, and their share of all who saw either.
+def _seen(interactions: DataFrame) -> DataFrame:
+    """Each buyer's properties, once, whatever the number and type of events."""
+    return (interactions.where("customer_id IS NOT NULL AND property_id IS NOT NULL")
+            .select("customer_id", "property_id").distinct())
+
 
-    Any event counts, and repeated ones change nothing.  A buyer's properties are dealt out to chunks of about ``chunk``,
-    and each pair of chunks is matched on its own, so the pairs of a very active buyer are made by many tasks.
+def _shared_buyers(seen: DataFrame, chunk: int) -> DataFrame:
+    """Per pair of properties, ``property_a`` being the smaller one, how many buyers looked at both.
+
+    A buyer's properties are dealt out to chunks of about ``chunk``, and each pair of chunks is
+    matched on its own, so the pairs of a very active buyer are made by many tasks.
     """
-    seen = (interactions.where("customer_id IS NOT NULL AND property_id IS NOT NULL")
-            .select("customer_id", "property_id").distinct())
     chunks = seen.groupBy("customer_id").agg(F.ceil(F.count("*") / chunk).alias("chunks")).where("chunks > 1")
     dealt = (seen.join(chunks, "customer_id", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
              .withColumn("own", F.pmod(F.xxhash64("property_id"), "chunks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
              .select("customer_id", "property_id", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
     a, b = (dealt.withColumnsRenamed({"property_id": f"property_{side}", "own": f"own_{side}"}) for side in "ab")
-    pairs = (a.join(b, ["customer_id", "low", "high"])
-             .where("property_a < property_b AND (low = high OR own_a <> own_b)")
-             .groupBy("property_a", "property_b").agg(F.count("*").alias("shared_buyers")))
+    return (a.join(b, ["customer_id", "low", "high"])
+            .where("property_a < property_b AND (low = high OR own_a <> own_b)")
+            .groupBy("property_a", "property_b").agg(F.count("*").alias("shared_buyers")))
+
+
+def properties_with_shared_buyers(interactions: DataFrame, chunk: int = 500) -> DataFrame:
+    """Per pair of properties that the same buyers looked at: how many did, and their share of all who saw either."""
+    seen = _seen(interactions)
+    pairs = _shared_buyers(seen, chunk)
     buyers = seen.groupBy("property_id").agg(F.count("*").alias("n"))
     for side in "ab":
         pairs = pairs.join(buyers.withColumnsRenamed({"property_id": f"property_{side}", "n": f"n_{side}"}), f"property_{side}")
     return pairs.select("property_a", "property_b", "shared_buyers",
                         (F.col("shared_buyers") / (F.col("n_a") + F.col("n_b") - F.col("shared_buyers"))).alias("similarity"))
+
+
+def recommend_properties(interactions: DataFrame, listings: DataFrame, deals: DataFrame, k: int = 10,
+                         chunk: int = 500) -> DataFrame:
+    """Per buyer, the ``k`` unsold properties that buyers with the same interests looked at most.
+
+    ``listings`` and ``deals`` are clean.  A property scores one point for each other buyer who looked at it
+    and each property that this buyer looked at too.  So its score is the sum, over the buyer's own properties, of
+    the buyers whom each shares with it: those sums are taken from counts per pair of properties, and buyers are
+    never paired with buyers.  Properties that the buyer knows or bought are left out; ties go to the smaller id.
+    """
+    seen = _seen(interactions)
+    pairs = _shared_buyers(seen, chunk)
+    unsold = listings.where("coalesce(sold_flag, 0) <> 1").select(F.col("property_id").alias("candidate"))
+    both_ways = pairs.select(F.explode(F.array(
+        F.struct(F.col("property_a").alias("property_id"), F.col("property_b").alias("candidate"), "shared_buyers"),
+        F.struct(F.col("property_b").alias("property_id"), F.col("property_a").alias("candidate"), "shared_buyers"))).alias("pair"))
+    offers = both_ways.select("pair.*").join(unsold, "candidate", "left_semi")
+    known = seen.union(deals.select("customer_id", "property_id")).withColumnRenamed("property_id", "candidate")
+    scores = (seen.join(offers, "property_id").groupBy("customer_id", "candidate").agg(F.sum("shared_buyers").alias("score"))
+              .join(known, ["customer_id", "candidate"], "left_anti"))
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "candidate"))
+    return (scores.withColumn("recommendation_rank", rank).where(F.col("recommendation_rank") <= k)
+            .select("customer_id", "recommendation_rank", F.col("candidate").alias("property_id"), "score"))

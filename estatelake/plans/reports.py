@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelake.operators import approx, cleaners, comparables, engagement, fact as fact_ops, kpis, markets, quality
+from estatelake.operators import approx, cleaners, comparables, cube, engagement, fact as fact_ops, kpis, markets, quality
 from estatelake.operators.anomaly import deal_anomalies
 from estatelake.operators.sizing import materialize
 from estatelake.plans.common import AsOf, as_of_column, fact_from_folder
@@ -243,3 +243,15 @@ def time_to_sale_curves(spark: SparkSession, source_dir: str) -> DataFrame:
 def comparable_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The most similar sold properties of each property, and the value they suggest."""
     return comparables.comparable_sales(clean_property_units(spark, source_dir), clean_deals(spark, source_dir))
+
+
+def recommend_properties(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Unsold properties to offer to each buyer, from what buyers with the same interests looked at."""
+    return engagement.recommend_properties(*_inputs(spark, source_dir, "interactions"), clean_listings(spark, source_dir),
+                                           clean_deals(spark, source_dir), k)
+
+
+def sales_cube(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Sales figures with all subtotals, as one table for dashboards."""
+    columns = [*cube.CUBE_DIMENSIONS, "customer_id", "deal_price"]
+    return cube.sales_cube(materialize(fact_from_folder(spark, source_dir, as_of), columns))
