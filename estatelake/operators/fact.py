@@ -7,10 +7,11 @@ are hash-partitioned once on ``customer_id`` and once on ``property_id``;
 properties and listings are both joined on ``property_id``, so the second
 of the two reuses the first one's partitioning.  No broadcast is forced:
 adaptive execution turns a join into a broadcast only when the measured
-size of a dimension is below its threshold.  Otherwise it splits the
-partitions of hot buyers and agents if the dimensions are stored tables, as
-in the silver refresh; dimensions cleaned within the same query are already
-partitioned by their key and keep a hot key in one task.
+size of a dimension is below its threshold.  Agents are few and some handle
+a large share of all deals, so each agent's deals are dealt out to
+``AGENT_PARTS`` parts and the agent's row is repeated for each of them.  Hot
+buyers and properties are split by adaptive execution if the dimensions are
+stored tables, as in the silver refresh.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ from estatelake.operators.rows import first_failed_rule
 from estatelake.schemas import DEALS, FACT_COLUMNS
 from estatelake.sources.inputs import RawInputs
 
+# Parts into which the deals of each agent are dealt for the join.
+AGENT_PARTS = 16
+
 DEAL_COLUMNS = (
     "transaction_id", "customer_id", "property_id", "agent_id", "city", "deal_date",
     "deal_price", "commission_amount", "payment_mode", "deal_status", "year_month", "price_category",
@@ -63,6 +67,13 @@ def dimension_keys(dim: DataFrame, key: str) -> DataFrame:
                       *[c for c in dim.columns if c != key])
 
 
+def _in_parts(agents: DataFrame) -> DataFrame:
+    """Each agent's row once per part.  Grouping by key and part tells Catalyst that they are unique, so it
+    still drops the join where no agent column is needed."""
+    parts = agents.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(AGENT_PARTS - 1))))
+    return dimension_keys(parts.dropDuplicates(["agent_id", "__part"]), "agent_id")
+
+
 def build_fact(deals: DataFrame, customers: DataFrame, properties: DataFrame,
                agents: DataFrame, listings: DataFrame) -> DataFrame:
     """Join cleaned inputs into one 28-column row per clean deal.
@@ -76,6 +87,7 @@ def build_fact(deals: DataFrame, customers: DataFrame, properties: DataFrame,
         **spread_key("customer_id", "transaction_id"),
         **spread_key("property_id", "transaction_id"),
         **spread_key("agent_id", "transaction_id"),
+        "__part": F.pmod(F.hash("transaction_id"), F.lit(AGENT_PARTS)),
     })
     c = customers.select("customer_id", "home_city", "segment", "income_band")
     p = properties.select("property_id", "property_type", F.col("city").alias("property_city"),
@@ -85,7 +97,7 @@ def build_fact(deals: DataFrame, customers: DataFrame, properties: DataFrame,
     joined = (d.join(dimension_keys(c, "customer_id"), _key_names("customer_id"), "left")
               .join(dimension_keys(p, "property_id"), _key_names("property_id"), "left")
               .join(dimension_keys(lst, "property_id"), _key_names("property_id"), "left")
-              .join(dimension_keys(a, "agent_id"), _key_names("agent_id"), "left"))
+              .join(_in_parts(a), [*_key_names("agent_id"), "__part"], "left"))
     joined = joined.withColumns({
         "income_band": F.coalesce(F.col("income_band"), F.lit(UNKNOWN)),
         "agent_city": F.coalesce(F.col("agent_city"), F.lit(UNKNOWN)),

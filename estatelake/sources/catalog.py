@@ -60,6 +60,9 @@ class Lakehouse:
     fmt: str = "parquet"
     _created: set = field(default_factory=set, repr=False)
     _written: dict = field(default_factory=dict, repr=False)
+    # Folders that this object wrote: per table those in use, and those that a later version replaced.
+    _folders: dict = field(default_factory=dict, repr=False)
+    _replaced: list = field(default_factory=list, repr=False)
 
     def __post_init__(self) -> None:
         if self.root is None:
@@ -99,6 +102,7 @@ class Lakehouse:
         """Write a new version; readers keep the current one until :meth:`publish`."""
         self.ensure_database(database)
         target = f"{self.location(database, table)}/version-{uuid.uuid4().hex}"
+        self.wrote(database, table, target)
         df.write.partitionBy(*partition_by or []).format(self.fmt).save(target)
         return Version(database, table, target, self.spark.read.schema(df.schema).format(self.fmt).load(target),
                        tuple(partition_by or ()))
@@ -108,7 +112,7 @@ class Lakehouse:
         database, table, schema = version.database, version.table, version.rows.schema
         name = self.name(database, table)
         with _SWITCH:
-            if self.exists(database, table) and not version.partition_by and not self._partitions(database, table) \
+            if self.exists(database, table) and not version.partition_by and not self.partitions(database, table) \
                     and self.spark.table(name).schema == schema:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{version.location}'")
             else:
@@ -117,6 +121,9 @@ class Lakehouse:
                     self.spark.sql(f"ALTER TABLE {following} RECOVER PARTITIONS")
                 self._exchange(database, table)
         self._written[database, table] = version.location, schema
+        folders = self._folders.get((database, table), [])
+        self._replaced += [folder for folder in folders if folder != version.location]
+        self._folders[database, table] = [version.location]
         return self.table(database, table)
 
     def _create_next(self, database: str, table: str, schema: StructType, partition_by: Sequence[str], location: str) -> str:
@@ -134,13 +141,13 @@ class Lakehouse:
     def _take_next(self, database: str, table: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name(database, table + NEXT)} RENAME TO {self.name(database, table)}")
 
-    def _partitions(self, database: str, table: str) -> list[str]:
+    def partitions(self, database: str, table: str) -> list[str]:
         """Names of the partition columns."""
         return [c.name for c in self.spark.catalog.listColumns(f"{database}.{table}") if c.isPartition]
 
     def deliveries(self, database: str, table: str) -> set[str]:
         """Ids of the deliveries that a table holds."""
-        if not self.exists(database, table) or self._partitions(database, table) != [DELIVERY]:
+        if not self.exists(database, table) or self.partitions(database, table) != [DELIVERY]:
             return set()
         return {r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.name(database, table)}").collect()}
 
@@ -158,7 +165,7 @@ class Lakehouse:
         name = self.name(database, table)
         with _SWITCH:
             loaded = self.exists(database, table)
-            if not loaded or self._partitions(database, table) != [DELIVERY]:
+            if not loaded or self.partitions(database, table) != [DELIVERY]:
                 schema = StructType([*df.schema, StructField(DELIVERY, StringType())])
                 following = self._create_next(database, table, schema, [DELIVERY],
                                               f"{self.location(database, table)}/deliveries-{uuid.uuid4().hex}")
@@ -168,10 +175,28 @@ class Lakehouse:
                     self.spark.sql(f"ALTER TABLE {following} ADD PARTITION ({DELIVERY}='{FULL_LOAD}') LOCATION '{place}'")
                 self._exchange(database, table)
         target = f"{self.location(database, table)}/delivery-{uuid.uuid4().hex}"
+        self.wrote(database, table, target)
         df.write.format(self.fmt).save(target)
         self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({DELIVERY}='{delivery}') LOCATION '{target}'")
         self.forget(database, table)
 
+    def wrote(self, database: str, table: str, folder: str) -> None:
+        """Remember a folder made for a table, so that it can be deleted once it is replaced."""
+        self._folders.setdefault((database, table), []).append(folder)
+
+    def delete_replaced_files(self) -> None:
+        """Delete the folders that this object wrote and has replaced since; DataFrames on them can no longer be read."""
+        while self._replaced:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self._replaced[-1])
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._replaced.pop()
+
+    def tables(self) -> list[tuple[str, str]]:
+        """Database and name of every stored table of the three layers."""
+        catalog = self.spark.catalog
+        return [(database, t.name) for database in (self.bronze, self.silver, self.gold) if catalog.databaseExists(database)
+                for t in catalog.listTables(database) if not t.isTemporary and not t.name.endswith(NEXT)]
+
     def forget(self, database: str, table: str) -> None:
         """Read a table as the catalog has it again, after changing its partitions there."""
         self._written.pop((database, table), None)

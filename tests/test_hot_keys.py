@@ -45,3 +45,22 @@ def test_fact_and_kpis_with_hot_keys(spark):
     # Surplus copies of the hot id survive through its kept row, so none is dropped.
     assert dropped_rows(raw, fact).count() == 0
     assert kpis.kpi_consistency_checks(fact).collect()[0].consistent
+
+
+def test_a_hot_agents_deals_are_joined_in_many_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    agents = frame(spark, AGENTS, [{"agent_id": "HOT_AGENT", "agent_rating": 3.0, "agent_city": "Rome"}])
+    empty = [clean(frame(spark, schema, [])) for clean, schema in (
+        (cleaners.clean_customers, CUSTOMERS), (cleaners.clean_property_units, PROPERTY_UNITS), (cleaners.clean_listings, LISTINGS))]
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        fact = build_fact(cleaners.clean_deals(_hot_deals(spark)), *empty[:2], cleaners.clean_agents(agents), empty[2])
+        tasks = fact.where("agent_id = 'HOT_AGENT'").groupBy(F.spark_partition_id().alias("task"), "agent_city").count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert {row.agent_city for row in tasks} == {"rome"}
+    assert sum(row["count"] for row in tasks) == 1000 and max(row["count"] for row in tasks) < 500
