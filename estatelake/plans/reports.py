@@ -8,9 +8,11 @@ column pruning reaches the Parquet scans.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelake.operators import approx, cleaners, comparables, cube, engagement, fact as fact_ops, kpis, markets, quality
+from estatelake.operators import approx, cleaners, comparables, cube, engagement, fact as fact_ops, kpis, markets, propensity, quality
 from estatelake.operators.anomaly import deal_anomalies
 from estatelake.operators.sizing import materialize
 from estatelake.plans.common import AsOf, as_of_column, fact_from_folder
@@ -255,3 +257,10 @@ def sales_cube(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> Data
     """Sales figures with all subtotals, as one table for dashboards."""
     columns = [*cube.CUBE_DIMENSIONS, "customer_id", "deal_price"]
     return cube.sales_cube(materialize(fact_from_folder(spark, source_dir, as_of), columns))
+
+
+def purchase_propensity(spark: SparkSession, source_dir: str, cutoff: str = "2025-10-01") -> DataFrame:
+    """How likely each buyer is to buy within 90 days, so that agents call the right ones first."""
+    return propensity.purchase_propensity(
+        clean_customers(spark, source_dir), *_inputs(spark, source_dir, "deals", "interactions", "customer_monthly_metrics"),
+        dt.date.fromisoformat(cutoff))
