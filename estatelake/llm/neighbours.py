@@ -6,9 +6,10 @@ the rounding errors bound how far each product is off.  Only pairs that could st
 be among a query's nearest are computed again in double precision, and heaps, one
 per query, keep the best of them from tile to tile.
 
-The queries go to the executors in blocks of bounded size, each of which is
-compared with all candidates where they lie; per task only the kept neighbours of
-each query are shuffled.
+The queries go to the executors in blocks of bounded size, one after the other.  Each
+block is compared with all candidates where they lie, and per task only the kept
+neighbours of each query are shuffled.  Its result is stored before the next block
+starts, so the driver never holds more than one block.
 
 Vectors that are NULL, all zero, or hold a NULL, NaN or infinite component take no
 part, nor do those of another length than most, nor rows without an id.  A query id
@@ -19,15 +20,19 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-QUERY_BLOCK = 16_384
+from estatelake.llm.storage import new_folder
+
+#: Components of all queries of a block together.
+QUERY_BLOCK = 1 << 21
 TILE = 2048
+#: Products of so many 8-bit components add up exactly in single precision.
+EXACT = 1024
 
 
 class Rounded:
@@ -43,8 +48,10 @@ class Rounded:
 
     def products(self, other: Rounded) -> tuple[np.ndarray, np.ndarray]:
         """Approximate inner products, and how far each may be from the true one."""
-        # 8-bit products add up exactly in single precision for up to 1,000 components.
-        about = (self.whole.astype(np.float32) @ other.whole.astype(np.float32).T).astype(np.float64)
+        about = np.zeros((len(self.whole), len(other.whole)))
+        for at in range(0, self.whole.shape[1], EXACT):
+            own, others = (x.whole[:, at : at + EXACT].astype(np.float32) for x in (self, other))
+            about += own @ others.T
         about *= self.scale[:, None] * other.scale
         off = np.outer(self.error, other.near_length) + np.outer(self.length, other.error)
         return about, off + 1e-6 * np.outer(self.length, other.length)
@@ -132,16 +139,18 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, vec_id: s
              .orderBy(F.desc("times"), "n").first())
     length, queries = (usual["n"], usual["queries"]) if usual else (0, 0)
     usable = usable.where(F.size("vector") == length)
-    blocks = 1 + queries // QUERY_BLOCK
-    found = []
+    blocks = 1 + queries * length // QUERY_BLOCK
+    by_query = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    path = new_folder(vectors.sparkSession)
     for block in range(blocks):
         asked = (usable.where("is_query").where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block)
                  .select("id", "vector").dropDuplicates(["id"]).toArrow().combine_chunks())
         rows = _matrix(asked.column("vector").combine_chunks()) if len(asked) else np.empty((0, length))
-        found.append(_search(usable.select("id", "vector"), asked.column("id").to_numpy(), rows, k))
-    by_query = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = reduce(DataFrame.unionAll, found).withColumn("rank", F.row_number().over(by_query))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        found = (_search(usable.select("id", "vector"), asked.column("id").to_numpy(), rows, k)
+                 .withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") <= k)
+                 .select("query_id", "rank", "vec_id", "score"))
+        found.write.mode("append").parquet(path)
+    return vectors.sparkSession.read.schema(found.schema).parquet(path)
 
 
 def neighbour_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ def test_equals_brute_force_with_ties_and_unusable_vectors(spark, monkeypatch):
     bad = [(400, None), (405, [0.0] * 8), (410, [float("nan")] + [1.0] * 7), (415, [float("inf")] * 8),
            (420, [None] + [1.0] * 7), (425, [1.0]), (None, [1.0] * 8)]
     vectors = spark.createDataFrame(data + bad, "vec_id bigint, embedding array<double>").repartition(5)
-    for block in (neighbours.QUERY_BLOCK, 20):
+    for block in (neighbours.QUERY_BLOCK, 160):
         monkeypatch.setattr(neighbours, "QUERY_BLOCK", block)
         found = nearest_neighbours(vectors, "vec_id % 5 = 0", k=7).toPandas()
         assert set(found["query_id"]) == set(range(0, 300, 5))
@@ -23,6 +23,13 @@ def test_equals_brute_force_with_ties_and_unusable_vectors(spark, monkeypatch):
             assert np.allclose(part.sort_values("rank")["score"], scores[order], atol=1e-12)
 
 
+def test_products_of_long_vectors_stay_within_their_bounds():
+    rows = np.random.default_rng(1).choice([-1.0, 1.0, 0.999], (40, 5000))
+    rows[1] = rows[0]
+    about, off = neighbours.Rounded(rows).products(neighbours.Rounded(rows))
+    assert (np.abs(about - rows @ rows.T) <= off).all()
+
+
 def test_few_candidates_and_empty_tables(spark):
     vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2.0, 0.0]), (1, [2.0, 0.0])], "vec_id bigint, embedding array<float>")
     found = nearest_neighbours(vectors, "vec_id = 0", k=5).orderBy("rank").collect()
