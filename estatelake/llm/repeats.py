@@ -15,6 +15,10 @@ equal strings lie in segments of equal anchors, wherever they start:
 3. An anchor with very many different segments, as at the edge of a passage that most
    documents share, is sorted in parts of bounded size.  What no part finds repeated is
    compared once more across the parts, string by string.
+4. The most frequent anchors, as in a passage that a third of all documents hold, would
+   send too many segments to one task.  Theirs are dealt out by document, and each task's
+   share counts as parts of its own.  Which anchors are frequent is judged by a sample of
+   documents; that decides only where segments meet, not which strings are repeats.
 
 Texts count as UTF-8, NULL as empty.  Documents are ordered by id; where ids are
 NULL or repeat, by id, then text, with NULL last, so of repeated rows the first is kept.
@@ -37,6 +41,8 @@ ANCHOR = 32
 CHUNK = 1 << 20
 #: Different segments of one anchor that are sorted together.
 TOGETHER = 1024
+#: Documents sampled for each partition to find frequent anchors, and how often those occur in the sample at least.
+SAMPLED, FREQUENT = 20, 200
 BASE = 0x9E3779B97F4A7C15
 SEGMENT = [("anchor", np.uint64), ("content", np.uint64), ("key", np.int64), ("start", np.int32), ("strings", np.uint8),
            ("periodic", np.bool_)]
@@ -93,14 +99,18 @@ def find_segments(pieces: list[bytes], length: int) -> dict[str, np.ndarray]:
             "start": start - (ends - sizes)[piece[new]], "strings": strings}
 
 
-def _segments(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Segments of the texts as packed numbers, one row for each part of the anchors."""
+def _segments(batches: Iterator[pa.RecordBatch], length: int, parts: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Segments of the texts as packed numbers, one row for each part of the anchors.
+
+    Segments of ``frequent`` anchors go to a part by their document.
+    """
     def packed(pieces: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         found = find_segments([p[2] for p in pieces], length)
         piece = found.pop("piece")
         found["key"] = np.array([p[0] for p in pieces])[piece]
         found["start"] += np.array([p[1] for p in pieces])[piece]
-        part = (found["anchor"] % np.uint64(parts)).astype(np.int64)
+        spread = np.where(np.isin(found["anchor"], frequent), _mixed(found["key"].astype(np.uint64)), found["anchor"])
+        part = (spread % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         part, bounds = np.unique(part[order], return_index=True)
         columns = [[x.tobytes() for x in np.split(found[c][order].astype(t), bounds[1:])] for c, t in SEGMENT]
@@ -122,10 +132,25 @@ def _segments(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Ite
         yield packed(pieces)
 
 
-def _compare_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _frequent_anchors(docs: DataFrame, length: int, parts: int) -> np.ndarray:
+    """The most frequent anchors, four for each part at most: any other one fills less than a quarter of a part."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _segments(batches, length, 1, np.empty(0, np.uint64)):
+            found, times = np.unique(np.frombuffer(batch.column("anchor")[0].as_buffer(), np.uint64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(times)], ["anchor", "times"])
+
+    sample = docs.sample(min(1.0, SAMPLED * parts / max(docs.count(), 1)), seed=0)
+    often = (sample.select("key", "text").mapInArrow(count, "anchor bigint, times bigint")
+             .groupBy("anchor").agg(F.sum("times").alias("times")).where(F.col("times") >= FREQUENT)
+             .orderBy(F.desc("times"), "anchor").limit(4 * parts).collect())
+    return np.array([row["anchor"] for row in often], np.uint64)
+
+
+def _compare_segments(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Repeated segments, and with their anchor the first ones that may share strings with others.
 
-    ``part`` is 0 where all segments of the anchor are sorted together, else it counts from 1.
+    ``part`` is 0 where all segments of the anchor are sorted together, else a number above 0 that no other task uses
+    for the same anchor.
     """
     rows = [b for b in batches if b.num_rows]
     if not rows:
@@ -139,9 +164,11 @@ def _compare_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     first = new_anchor | np.append(True, content[1:] != content[:-1])
     different = np.add.reduceat(first, np.flatnonzero(new_anchor), dtype=np.int64)
     group = np.cumsum(new_anchor) - 1
-    wanted = np.flatnonzero(~first | periodic | (different > 1)[group])
+    elsewhere = np.isin(anchor, frequent)  # other tasks hold further segments of the anchor
+    wanted = np.flatnonzero(~first | periodic | elsewhere | (different > 1)[group])
     place = np.cumsum(first) - 1 - (np.cumsum(different) - different)[group]
-    part = np.where((different > TOGETHER)[group], place // TOGETHER + 1, 0)
+    task = rows[0].column("part")[0].as_py() << 32
+    part = np.where(elsewhere | (different > TOGETHER)[group], task + place // TOGETHER + 1, 0)
     for at in range(0, len(wanted), 100_000):
         some = wanted[at : at + 100_000]
         yield pa.RecordBatch.from_arrays(
@@ -299,10 +326,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbers = ", ".join(f"{c} binary" for c, _ in SEGMENT)
+    frequent = _frequent_anchors(docs, length, parts)
     compared = stored(
-        docs.select("key", "text").mapInArrow(lambda b: _segments(b, length, parts), f"part int, {numbers}")
-        .repartitionById(parts, "part").drop("part")
-        .mapInArrow(_compare_segments, "key bigint, start bigint, strings bigint, anchor bigint, part bigint"))
+        docs.select("key", "text").mapInArrow(lambda b: _segments(b, length, parts, frequent), f"part int, {numbers}")
+        .repartitionById(parts, "part")
+        .mapInArrow(lambda b: _compare_segments(b, frequent), "key bigint, start bigint, strings bigint, anchor bigint, part bigint"))
     size = F.col("strings") + length - 1
     wanted = (compared.where("anchor IS NOT NULL")
               .groupBy("key").agg(F.collect_list(F.struct("start", size.alias("size"), "anchor", "part")).alias("segments")))

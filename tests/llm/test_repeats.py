@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
+from estatelake.llm import repeats
 from estatelake.llm.repeats import SEGMENT, TOGETHER, _compare_segments, common_prefix_groups, remove_repeats
 from tests.llm.rows import documents, odd_documents, sentence
 
@@ -56,15 +57,45 @@ def test_passage_that_very_many_documents_share(spark):
     assert [bytes(r.kept) for r in rows] == expected(texts)
 
 
+def packed(part, **values):
+    """One packed row of segments, as the tasks exchange them."""
+    n = len(values["anchor"])
+    columns = [pa.array([np.asarray(values.get(c, np.ones(n))).astype(t).tobytes()]) for c, t in SEGMENT]
+    return pa.RecordBatch.from_arrays([pa.array([part]), *columns], ["part", *(c for c, _ in SEGMENT)])
+
+
 def test_segments_sorted_together_are_bounded():
     n = 2 * TOGETHER + 5
-    values = {"anchor": np.append(np.full(n, 9), [5, 5, 12]), "content": np.append(np.arange(n), [1, 2, 3]), "key": np.arange(n + 3)}
-    row = [pa.array([values.get(c, np.ones(n + 3)).astype(t).tobytes()]) for c, t in SEGMENT]
-    found = pa.Table.from_batches(_compare_segments(iter([pa.RecordBatch.from_arrays(row, [c for c, _ in SEGMENT])])))
+    row = packed(0, anchor=np.append(np.full(n, 9), [5, 5, 12]), content=np.append(np.arange(n), [1, 2, 3]), key=np.arange(n + 3))
+    found = pa.Table.from_batches(_compare_segments(iter([row]), np.empty(0, np.uint64)))
     sizes = Counter(zip(found["anchor"].to_pylist(), found["part"].to_pylist(), strict=True))
     assert sizes == {(5, 0): 2, (9, 1): TOGETHER, (9, 2): TOGETHER, (9, 3): 5, (12, 0): 1}
 
 
+def test_tasks_number_their_parts_of_a_frequent_anchor_apart():
+    found = [pa.Table.from_batches(_compare_segments(iter([packed(task, anchor=[9, 9], content=[4, 4], key=[task, task + 10])]),
+                                                     np.array([9], np.uint64))) for task in (0, 1)]
+    assert [t["anchor"].to_pylist() for t in found] == [[9, None], [9, None]]
+    assert found[0]["part"][0].as_py() != found[1]["part"][0].as_py() and min(t["part"][0].as_py() for t in found) > 0
+
+
+def test_segments_of_a_shared_passage_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "FREQUENT", 20)
+    monkeypatch.setattr(repeats, "SAMPLED", 1000)
+    passage = sentence(1, 60)
+    texts = [f"{sentence(100 + i, 20)} {passage if i % 3 else 'y' * 150} {sentence(900 + i, 20)}" for i in range(240)]
+    docs = documents(spark, texts).repartition(4)
+    frequent = repeats._frequent_anchors(docs.withColumn("key", docs.doc_id), 100, 8)
+    assert 0 < len(frequent) <= 32
+    rows = [(i, t.encode()) for i, t in enumerate(texts)]
+    batch = pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows], pa.binary())], ["key", "text"])
+    held = [np.isin(np.frombuffer(a, np.uint64), frequent).sum()
+            for b in repeats._segments(iter([batch]), 100, 8, frequent) for a in b["anchor"].to_pylist()]
+    assert len(held) == 8 and max(held) < 0.3 * sum(held)
+    found = remove_repeats(docs).orderBy("doc_id").collect()
+    assert [bytes(r.kept) for r in found] == expected(texts)
+
+
 def test_odd_rows_keep_the_first_copy(spark):
     docs = odd_documents(spark)
     kept = [(r.doc_id, bytes(r.kept)) for r in remove_repeats(docs).collect()]
