@@ -1,3 +1,4 @@
+import random
 import time
 
 import pytest
@@ -45,6 +46,31 @@ def test_any_input_gives_a_result():
     assert {page: render(build_tree(page)) for page in cases} == cases
 
 
+def made_up_part(pick, depth, shown, words):
+    """A random piece of a page; adds the words that a reader sees to ``words``."""
+    if not depth or pick.random() < 0.2:
+        word = "".join(pick.choices("abcdefgh", k=6))
+        if shown:
+            words.append(word)
+        return f" {word} "
+    tag = pick.choice(["div", "p", "b", "span", "section", "ul", "table", "div hidden", "div style='display:none'", "script"])
+    if tag == "script":
+        return f"<script>{made_up_part(pick, 0, False, words)}</script>"
+    inside = "".join({"ul": "<li>", "table": "<tr><td>"}.get(tag, "") + made_up_part(pick, depth - 1, shown and " " not in tag, words)
+                     for _ in range(pick.randint(1, 3)))
+    return f"<{tag}>{inside}" + ("" if tag in ("p", "section") and pick.random() < 0.5 else f"</{tag.split()[0]}>")
+
+
+def test_all_visible_words_are_kept_in_order():
+    pick, total = random.Random(5), 0
+    for _ in range(2000):
+        words = []
+        page = made_up_part(pick, 4, True, words)
+        assert [w for w in render(build_tree(page)).split() if w != "-"] == words, page
+        total += len(words)
+    assert total > 2000
+
+
 def test_head_ends_where_its_content_ends():
     cases = {"<head><title>T</title><p>Hello": "Hello", "<head>\n<meta a=b><title>T</title>\nHello <b>you</b>": "Hello you",
              "<head><title>T</title>\n<style>p</style><noscript><img alt=no></noscript><link>\n<body>x": "x",
