@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,12 +68,15 @@ def purchase_propensity(customers: DataFrame, deals: DataFrame, interactions: Da
     past = clean_deals(deals.where(F.col("deal_date") < F.lit(cutoff)))
     days = [cutoff - dt.timedelta(PERIOD * n) for n in range(PERIODS + 1)]
     histories = materialize(_histories(customers, past, interactions, metrics, days))
-    histories = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(histories)
     known, now = histories.where(F.col("day") < F.lit(cutoff)), histories.where(F.col("day") == F.lit(cutoff))
     rows, purchases = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if 0 < purchases < rows:
+        known = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known)
         model = LogisticRegression(regParam=1e-3, tol=1e-10, maxIter=200).fit(known.select("features", "label"))
-        scored = model.transform(now).select("customer_id", vector_to_array("probability")[1].alias("propensity"))
+        # The model's formula as plain columns: its own functions on vectors can't always be sent to the tasks.
+        margin = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients, strict=True)),
+                     F.lit(model.intercept))
+        scored = now.select("customer_id", (1 / (1 + F.exp(-margin))).alias("propensity"))
     else:
         scored = now.select("customer_id", F.lit((purchases + 1) / (rows + 2)).alias("propensity"))
     date = F.col("deal_date")

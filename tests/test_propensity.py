@@ -25,7 +25,10 @@ def chance_of_order(score: pd.Series, bought: pd.Series) -> float:
 def test_chances_are_calibrated_ordered_and_blind_to_the_future(spark):
     raw = {name: read_input(spark, data_dir("sf0.01"), name) for name in ("customers", "deals", "interactions", "customer_monthly_metrics")}
     buyers = clean_customers(raw["customers"])
-    found = purchase_propensity(buyers, raw["deals"], raw["interactions"], raw["customer_monthly_metrics"], CUTOFF).toPandas()
+    scored = purchase_propensity(buyers, raw["deals"], raw["interactions"], raw["customer_monthly_metrics"], CUTOFF)
+    # Plain columns only: functions of the fitted model can't always be sent to the tasks.
+    assert "UDF" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    found = scored.toPandas()
     assert len(found) == buyers.count() and found.propensity.between(0, 1).all()
     earlier = clean_deals(raw["deals"]).where(F.col("deal_date") < F.lit(CUTOFF)).groupBy("customer_id").count().toPandas()
     count = found.merge(earlier, "left", "customer_id")["count"].fillna(0)
