@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from estatelake.operators.comparables import comparable_sales
+from estatelake.operators.comparables import candidate_pairs, comparable_sales
 from estatelake.operators.engagement import deal_lead_attribution, properties_with_shared_buyers
 from estatelake.operators.markets import monthly_trend_anomalies, repeat_sales_price_index, time_to_sale_curves
 from estatelake.schemas import INTERACTIONS
@@ -103,3 +103,39 @@ def test_comparables_where_most_properties_are_alike(spark):
     properties = spark.createDataFrame(rows, "property_id string, property_type string, city string, size_sqm double, list_price double, year_built int")
     found = comparable_sales(properties, deals(spark, sold)).collect()
     assert {(r.property_id, r.comparable_rank): (r.comparable_id, r.distance) for r in found} == want
+
+
+def test_comparables_in_a_large_market_need_few_pairs(spark):
+    pick = random.Random(5)
+    # Made-up properties: most differ, some have no year, some are far off in size or price.
+    rows = [(f"P{i:04}", "flat", "rome", pick.lognormvariate(4.6, 0.5) * pick.choice([1] * 99 + [20]),
+             pick.lognormvariate(16, 0.8) * pick.choice([1] * 99 + [0.001]), pick.choice([None, *range(1950, 2025)]),
+             pick.choice([1e6, 2e6, None])) for i in range(3000)]
+    names = "property_id string, property_type string, city string, size_sqm double, list_price double, year_built int"
+    properties = spark.createDataFrame(rows, names + ", sale_price double")
+    assert candidate_pairs(properties, 5).count() < 300 * len(rows)
+
+    sold = [r for r in rows if r[6]]
+    found = comparable_sales(properties.drop("sale_price"), deals(spark, [
+        deal(transaction_id=r[0], property_id=r[0], deal_price=r[6]) for r in sold])).collect()
+    got = {(r.property_id, r.comparable_rank): r.comparable_id for r in found}
+    assert len(got) == len(found) == 5 * len(rows)
+
+    def distance(s, c):
+        years = 1.0 if s[5] is None or c[5] is None else abs(c[5] - s[5]) / 20.0
+        return abs(c[3] - s[3]) / s[3] + abs(c[4] - s[4]) / s[4] + years
+
+    odd = [r for r in rows if r[5] is None or r[3] > 1500 or r[4] < 1e5]
+    for s in [*odd, *rows[::20]]:
+        want = sorted((distance(s, c), c[0]) for c in sold if c[0] != s[0])[:5]
+        assert [got[s[0], n + 1] for n in range(5)] == [c for _, c in want]
+
+
+def test_comparables_next_to_an_infinite_price(spark):
+    rows = [(f"P{i}", "flat", "rome", 50.0, price, 1990) for i, price in enumerate([100.0, 110.0, 130.0, math.inf])]
+    properties = spark.createDataFrame(
+        rows, "property_id string, property_type string, city string, size_sqm double, list_price double, year_built int")
+    found = comparable_sales(properties, deals(spark, [deal(transaction_id=r[0], property_id=r[0]) for r in rows])).collect()
+    assert {(r.property_id, r.comparable_rank): r.comparable_id for r in found if r.property_id == "P0"} == {
+        ("P0", 1): "P1", ("P0", 2): "P2", ("P0", 3): "P3"}
+    assert len(found) == 12
