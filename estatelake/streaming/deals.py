@@ -2,39 +2,35 @@
 
 ``ingest_deal_files`` appends each newly landed file to bronze exactly
 once.  ``maintain_deal_kpis`` keeps monthly deal counts and revenue per
-city current while deals stream in, in any order: per transaction id it
-keeps the row a batch clean would keep (the valid row whose other
-columns sort first), and when a later copy replaces the kept row it
-retracts the old row's contribution and adds the new one's.
+city current while deals stream in, in any order: per transaction id the
+row counts that a batch clean would keep (the valid row whose other
+columns sort first), and when a later copy replaces it, the old row's
+contribution is retracted and the new one's added.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from estatelake.functions import calendar_parts, normalize_text
 from estatelake.operators.cleaners import deal_rules
-from estatelake.operators.rows import keep_valid
+from estatelake.operators.rows import dedupe_by_key, keep_valid
 from estatelake.plans.layers import audit_columns
 from estatelake.schemas import DEALS
-from estatelake.sources.catalog import Lakehouse
+from estatelake.sources.catalog import DELIVERY, Lakehouse
 from estatelake.streaming.common import register_table, start
 
 MONTHLY_TABLE = "monthly_sales_stream"
 CITY_TABLE = "revenue_by_city_stream"
 MONTH_CITY_TABLE = "monthly_revenue_by_city_stream"
 
+# Per batch of a stream, its first valid row of each transaction id, and what it changed per month and city.
+ARRIVED_TABLE, CHANGES_TABLE = "silver_deal_stream_rows", "silver_deal_stream_changes"
+
 # Columns compared, in table order, to choose the kept row of a transaction id.
 KEPT_COLUMNS = [f.name for f in DEALS.fields if f.name != "transaction_id"]
-KEPT_STATE_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in DEALS.fields if f.name != "transaction_id")
-DELTA_SCHEMA = "transaction_id string, sign int, city string, deal_date date, deal_price double"
 
 
 def read_deal_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
@@ -73,58 +69,15 @@ def ingest_deal_files(spark: SparkSession, landing_dir: str, lake: Lakehouse, ch
     return start(writer, trigger)
 
 
-def _sort_key(row: tuple) -> tuple:
-    """Order of kept-row candidates: column by column, NULL first."""
-    key = []
-    for v in row:
-        missing = v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT
-        key.append((0,) if missing else (1, v))
-    return tuple(key)
-
-
-def _clean_value(v):
-    if v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.date()
-    return v
-
-
-def keep_first_row(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per transaction id: keep the smallest valid row seen so far; emit retract/insert deltas on change.
-
-    The new rows are folded into the running minimum batch by batch, so a
-    key with very many rows never has them all in memory at once.
-    """
-    old = tuple(_clean_value(v) for v in state.get) if state.exists else None
-    best, best_key = old, (_sort_key(old) if old is not None else None)
-    for pdf in batches:
-        for row in pdf[KEPT_COLUMNS].itertuples(index=False, name=None):
-            row = tuple(_clean_value(v) for v in row)
-            key_of_row = _sort_key(row)
-            if best_key is None or key_of_row < best_key:
-                best, best_key = row, key_of_row
-    if best is None or best == old:
-        return
-    pos = {c: i for i, c in enumerate(KEPT_COLUMNS)}
-    rows = []
-    if old is not None:
-        rows.append((key[0], -1, old[pos["city"]], old[pos["deal_date"]], old[pos["deal_price"]]))
-    rows.append((key[0], 1, best[pos["city"]], best[pos["deal_date"]], best[pos["deal_price"]]))
-    state.update(best)
-    yield pd.DataFrame(rows, columns=["transaction_id", "sign", "city", "deal_date", "deal_price"])
-
-
-def kept_row_deltas(deals: DataFrame) -> DataFrame:
-    """Signed changes of the kept row per transaction id, as a stream.
-
-    Invalid rows are dropped on the JVM side before the keyed state
-    function sees them; only the columns that decide the kept row travel
-    to Python, in Arrow batches.
-    """
-    valid = keep_valid(deals, [rule for _, rule in deal_rules()]).select(*DEALS.fieldNames())
-    return valid.groupBy("transaction_id").applyInPandasWithState(
-        keep_first_row, DELTA_SCHEMA, KEPT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def kept_row_deltas(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Signed changes of the kept row per transaction id when ``arrived`` rows, one per id, follow the ``earlier`` ones."""
+    row = F.struct(*KEPT_COLUMNS)
+    before = (earlier.join(arrived, "transaction_id", "left_semi").groupBy("transaction_id").agg(F.min(row).alias("old")))
+    changed = (arrived.select("transaction_id", row.alias("new")).join(before, "transaction_id", "left")
+               .where("old IS NULL OR new < old"))
+    signed = [F.struct(F.lit(sign).alias("sign"), *[F.col(f"{side}.{c}").alias(c) for c in ("city", "deal_date", "deal_price")])
+              for sign, side in ((1, "new"), (-1, "old"))]
+    return changed.select("transaction_id", F.inline(F.array(*signed))).where("deal_date IS NOT NULL")
 
 
 def month_city_totals(deltas: DataFrame) -> DataFrame:
@@ -139,20 +92,28 @@ def maintain_deal_kpis(spark: SparkSession, landing_dir: str, lake: Lakehouse, c
                        fmt: str = "parquet", trigger: dict | None = None) -> StreamingQuery:
     """Keep gold monthly deal counts and revenue per city current as deals stream in.
 
-    Each micro-batch receives the complete (month, city) totals, which are
-    bounded by months times cities, and overwrites the gold tables with
-    them: replaying a batch writes the same tables again.
+    Each micro-batch is stored once, narrowed to a row per transaction id, and compared with the earlier rows of
+    its ids.  What it changes per month and city is stored once, too, and the gold tables are overwritten with the sum of
+    all changes: replaying a batch writes the same tables again.
     """
-    totals = month_city_totals(kept_row_deltas(read_deal_stream(spark, landing_dir, fmt)))
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lake.overwrite(batch.filter(F.col("deals") != 0), lake.gold, MONTH_CITY_TABLE)
-        stored = lake.table(lake.gold, MONTH_CITY_TABLE)
+        # The stream's id stays the same over restarts from its checkpoint.
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        delivery = f"{stream}-{batch_id:012}"
+        valid = keep_valid(batch, [rule for _, rule in deal_rules()]).select(*DEALS.fieldNames())
+        lake.append(dedupe_by_key(valid, ["transaction_id"]), lake.silver, ARRIVED_TABLE, delivery)
+        rows = lake.table(lake.silver, ARRIVED_TABLE)
+        own = F.col(DELIVERY).between(f"{stream}-", delivery)
+        deltas = kept_row_deltas(rows.where(F.col(DELIVERY) == delivery), rows.where(own & (F.col(DELIVERY) < delivery)))
+        lake.append(month_city_totals(deltas), lake.silver, CHANGES_TABLE, delivery)
+        totals = (lake.table(lake.silver, CHANGES_TABLE).where(own).groupBy("year_month", "city")
+                  .agg(F.sum("deals").alias("deals"), F.sum("revenue").alias("revenue")))
+        stored = lake.overwrite(totals.where("deals != 0"), lake.gold, MONTH_CITY_TABLE)
         lake.overwrite(stored.groupBy("year_month").agg(F.sum("deals").cast("long").alias("total_sales")),
                        lake.gold, MONTHLY_TABLE)
         lake.overwrite(stored.groupBy("city").agg(F.sum("revenue").alias("total_revenue")),
                        lake.gold, CITY_TABLE)
 
-    writer = (totals.writeStream.outputMode("complete").foreachBatch(write_batch)
+    writer = (read_deal_stream(spark, landing_dir, fmt).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).queryName("deal_kpis"))
     return start(writer, trigger)

@@ -54,6 +54,23 @@ def test_deal_kpis_follow_the_kept_row_across_restarts(spark, lake, scratch_dir)
     assert {r.city: r.total_revenue for r in city.collect()} == {"gamma": 70.0, "beta": 50.0}
 
 
+def test_deal_kpis_need_no_state_or_python_per_deal(spark, lake, scratch_dir):
+    landing, checkpoint = _paths(scratch_dir)
+    deals(spark, [deal(transaction_id=f"T{i}") for i in range(50)]).write.parquet(landing)
+    query = deal_streams.maintain_deal_kpis(spark, landing, lake, checkpoint)
+    run_to_completion(query)
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [50]
+    assert not any(p["stateOperators"] for p in query.recentProgress)
+
+
+def test_deal_kpis_of_a_new_stream_start_afresh(spark, lake, scratch_dir):
+    landing, _ = _paths(scratch_dir)
+    deals(spark, [deal(transaction_id="T1"), deal(transaction_id="T2")]).write.parquet(landing)
+    for name in ("first", "second"):
+        run_to_completion(deal_streams.maintain_deal_kpis(spark, landing, lake, os.path.join(scratch_dir, name)))
+        assert [tuple(r) for r in lake.table(lake.gold, deal_streams.MONTHLY_TABLE).collect()] == [("2020-01", 2)]
+
+
 def _events(spark, rows):
     names = INTERACTIONS.fieldNames()
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], INTERACTIONS)
