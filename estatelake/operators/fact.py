@@ -2,10 +2,11 @@
 
 ``build_fact`` left-joins the clean deals to the four clean dimensions.
 Every dimension already holds one row per join key, so each join keeps
-the deal count.  The join order is chosen to share shuffles: the deals
-are hash-partitioned once on ``customer_id`` and once on ``property_id``;
-properties and listings are both joined on ``property_id``, so the second
-of the two reuses the first one's partitioning.  No broadcast is forced:
+the deal count.  The join order is chosen to shuffle little: properties and
+listings are both joined on ``property_id``, so the second of the two reuses
+the first one's partitioning, and they come last, as they add the most columns.
+Join keys exist only for their own join, and columns that follow from the
+deal's date and price are derived at the end.  No broadcast is forced:
 adaptive execution turns a join into a broadcast only when the measured
 size of a dimension is below its threshold.  Agents are few and some handle
 a large share of all deals, so each agent's deals are dealt out to
@@ -19,8 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatelake.functions import mismatch_flag
+from estatelake.functions import bucketize, calendar_parts, mismatch_flag
 from estatelake.operators.cleaners import (
+    PRICE_BOUNDS,
+    PRICE_LABELS,
     UNKNOWN,
     clean_agents,
     clean_customers,
@@ -83,22 +86,24 @@ def build_fact(deals: DataFrame, customers: DataFrame, properties: DataFrame,
     which become ``unknown``.  ``city_variation_flag`` is 0 only when the
     deal city equals the property city.
     """
-    d = deals.select(*DEAL_COLUMNS).withColumns({
-        **spread_key("customer_id", "transaction_id"),
-        **spread_key("property_id", "transaction_id"),
-        **spread_key("agent_id", "transaction_id"),
-        "__part": F.pmod(F.hash("transaction_id"), F.lit(AGENT_PARTS)),
-    })
+    derived = ("year_month", "price_category")
+    d = deals.select(*[c for c in DEAL_COLUMNS if c not in derived])
     c = customers.select("customer_id", "home_city", "segment", "income_band")
     p = properties.select("property_id", "property_type", F.col("city").alias("property_city"),
                           "price_per_sqm", "property_age", "property_category")
     a = agents.select("agent_id", "agent_city", "experience_level", "commission_category")
     lst = listings.select("property_id", "listing_channel", "listed_price", "days_on_market", "sold_flag")
-    joined = (d.join(dimension_keys(c, "customer_id"), _key_names("customer_id"), "left")
+    joined = (d.withColumns(spread_key("customer_id", "transaction_id"))
+              .join(dimension_keys(c, "customer_id"), _key_names("customer_id"), "left").drop(*_key_names("customer_id"))
+              .withColumns({**spread_key("agent_id", "transaction_id"),
+                            "__part": F.pmod(F.hash("transaction_id"), F.lit(AGENT_PARTS))})
+              .join(_in_parts(a), [*_key_names("agent_id"), "__part"], "left").drop(*_key_names("agent_id"), "__part")
+              .withColumns(spread_key("property_id", "transaction_id"))
               .join(dimension_keys(p, "property_id"), _key_names("property_id"), "left")
-              .join(dimension_keys(lst, "property_id"), _key_names("property_id"), "left")
-              .join(_in_parts(a), [*_key_names("agent_id"), "__part"], "left"))
+              .join(dimension_keys(lst, "property_id"), _key_names("property_id"), "left"))
     joined = joined.withColumns({
+        "year_month": calendar_parts("deal_date")[0],
+        "price_category": bucketize("deal_price", PRICE_BOUNDS, PRICE_LABELS),
         "income_band": F.coalesce(F.col("income_band"), F.lit(UNKNOWN)),
         "agent_city": F.coalesce(F.col("agent_city"), F.lit(UNKNOWN)),
         "city_variation_flag": mismatch_flag("city", "property_city"),

@@ -167,3 +167,14 @@ def test_kpis_on_empty_fact(spark):
     row = kpis.kpi_consistency_checks(fact).collect()[0]
     assert row.fact_rows == 0 and row.consistent is True
     assert kpis.revenue_by_city(fact).count() == 0 and kpis.running_revenue(fact).count() == 0
+
+
+def test_fact_joins_carry_no_columns_that_follow_from_others(spark):
+    fact = build_fact(
+        cleaners.clean_deals(deals(spark, [deal()])),
+        cleaners.clean_customers(customers(spark, [{"customer_id": "C1", "age": 40}])),
+        cleaners.clean_property_units(properties(spark, [{"property_id": "P1", "size_sqm": 1.0, "list_price": 1.0}])),
+        cleaners.clean_agents(agents(spark, [{"agent_id": "A1", "agent_rating": 1.0}])),
+        cleaners.clean_listings(listings(spark, [{"listing_id": "L1", "property_id": "P1", "listed_price": 1.0, "days_on_market": 1}])))
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    assert "AS price_category" in plan and "AS price_category" not in plan[plan.index("Join "):]
