@@ -5,6 +5,7 @@ from itertools import combinations
 from statistics import median
 
 from estatelake.operators.cube import CUBE_DIMENSIONS, sales_cube
+from tests.test_plans import plan_of
 
 
 def test_cube_equals_plain_python_with_nulls_and_ties(spark):
@@ -27,3 +28,10 @@ def test_cube_equals_plain_python_with_nulls_and_ties(spark):
 def test_cube_of_nothing_is_empty(spark):
     fact = spark.createDataFrame([], ", ".join(f"{c} string" for c in CUBE_DIMENSIONS) + ", customer_id string, deal_price double")
     assert sales_cube(fact).isEmpty()
+
+
+def test_no_shuffle_moves_a_row_per_cell_and_buyer(spark):
+    fact = spark.createDataFrame([("2020-01", "rome", "flat", "low", "C1", 5.0)],
+                                 ", ".join(f"{c} string" for c in CUBE_DIMENSIONS) + ", customer_id string, deal_price double")
+    shuffles = [line for line in plan_of(spark, sales_cube(fact)).splitlines() if "hashpartitioning(" in line]
+    assert shuffles and not [line for line in shuffles if "cell#" in line and "customer_id#" in line]
