@@ -8,6 +8,7 @@ from estatelake.operators import cleaners, kpis
 from estatelake.operators.fact import build_fact, dropped_rows
 from estatelake.schemas import AGENTS, CUSTOMERS, DEALS, LISTINGS, PROPERTY_UNITS
 from tests.builders import frame
+from tests.test_plans import plan_of
 
 
 def _hot_deals(spark, n=3000):
@@ -64,3 +65,13 @@ def test_a_hot_agents_deals_are_joined_in_many_tasks(spark):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     assert {row.agent_city for row in tasks} == {"rome"}
     assert sum(row["count"] for row in tasks) == 1000 and max(row["count"] for row in tasks) < 500
+
+
+def test_few_agents_are_joined_where_the_deals_lie_and_many_in_parts(spark):
+    deals = cleaners.clean_deals(_hot_deals(spark))
+    agents = cleaners.clean_agents(frame(spark, AGENTS, [{"agent_id": "HOT_AGENT", "agent_rating": 3.0, "agent_city": "Rome"}]))
+    empty = [clean(frame(spark, schema, [])) for clean, schema in (
+        (cleaners.clean_customers, CUSTOMERS), (cleaners.clean_property_units, PROPERTY_UNITS), (cleaners.clean_listings, LISTINGS))]
+    few, many = (build_fact(deals, *empty[:2], agents, empty[2], few_agents=n) for n in (1, 0))
+    assert sorted(few.collect(), key=str) == sorted(many.collect(), key=str)
+    assert "__part" not in plan_of(spark, few) and "__part" in plan_of(spark, many)
