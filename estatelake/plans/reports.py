@@ -74,7 +74,17 @@ avg_price_by_property_type = _kpi(kpis.avg_price_by_property_type)
 customer_purchase_frequency = _kpi(kpis.customer_purchase_frequency)
 property_demand = _kpi(kpis.property_demand)
 buyer_type = _kpi(kpis.buyer_type)
-running_revenue = _kpi(kpis.running_revenue)
+
+
+def running_revenue(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Every fact row plus the cumulative deal value up to its date; the clean deals are stored, as they are read twice."""
+    raw = RawInputs.from_folder(spark, source_dir)
+    return kpis.running_revenue(fact_ops.build_fact(
+        materialize(cleaners.clean_deals(raw.deals), list(fact_ops.JOINED_DEAL_COLUMNS)), cleaners.clean_customers(raw.customers),
+        cleaners.clean_property_units(raw.property_units, as_of_column(as_of)),
+        cleaners.clean_agents(raw.agents), cleaners.clean_listings(raw.listings)))
+
+
 revenue_by_property_category = _kpi(kpis.revenue_by_property_category)
 sales_by_income_band = _kpi(kpis.sales_by_income_band)
 commission_efficiency = _kpi(kpis.commission_efficiency)

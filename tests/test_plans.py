@@ -49,3 +49,8 @@ def test_fact_join_never_shuffles_null_keys_to_one_partition(spark):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     # Deals are shuffled on the spread keys, which replace a NULL foreign key by the deal's id.
     assert "hashpartitioning(__key_customer_id" in plan and "hashpartitioning(__key_property_id" in plan
+
+
+def test_running_revenue_cleans_the_deals_once(spark):
+    plan = plan_of(spark, reports.running_revenue(spark, data_dir("sf0.001")))
+    assert "GreaterThan(deal_price,0.0)" not in plan
