@@ -189,9 +189,11 @@ def _seen(interactions: DataFrame) -> DataFrame:
             .select("customer_id", "property_id").distinct())
 
 
-def _shared_buyers(seen: DataFrame, chunk: int) -> DataFrame:
+def _shared_buyers(seen: DataFrame, chunk: int, about: tuple[str, ...] = ()) -> DataFrame:
     """Per pair of properties, ``property_a`` being the smaller one, how many buyers looked at both.
 
+    ``about`` names further columns of ``seen`` that depend on the property alone; the pair gets both properties' values.
+
     A buyer's properties are dealt out to chunks of about ``chunk``, and each pair of chunks is
     matched on its own, so the pairs of a very active buyer are made by many tasks.
     """
@@ -199,11 +201,13 @@ def _shared_buyers(seen: DataFrame, chunk: int) -> DataFrame:
     dealt = (seen.join(chunks, "customer_id", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
              .withColumn("own", F.pmod(F.xxhash64("property_id"), "chunks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-             .select("customer_id", "property_id", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    a, b = (dealt.withColumnsRenamed({"property_id": f"property_{side}", "own": f"own_{side}"}) for side in "ab")
+             .select("customer_id", "property_id", *about, "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    a, b = (dealt.withColumnsRenamed({"property_id": f"property_{side}", **{c: f"{c}_{side}" for c in ("own", *about)}})
+            for side in "ab")
     return (a.join(b, ["customer_id", "low", "high"])
             .where("property_a < property_b AND (low = high OR own_a <> own_b)")
-            .groupBy("property_a", "property_b").agg(F.count("*").alias("shared_buyers")))
+            .groupBy("property_a", "property_b", *[f"{c}_{side}" for c in about for side in "ab"])
+            .agg(F.count("*").alias("shared_buyers")))
 
 
 def properties_with_shared_buyers(interactions: DataFrame, chunk: int = 500) -> DataFrame:
@@ -227,12 +231,14 @@ def recommend_properties(interactions: DataFrame, listings: DataFrame, deals: Da
     never paired with buyers.  Properties that the buyer knows or bought are left out; ties go to the smaller id.
     """
     seen = _seen(interactions)
-    pairs = _shared_buyers(seen, chunk)
-    unsold = listings.where("coalesce(sold_flag, 0) <> 1").select(F.col("property_id").alias("candidate"))
+    unsold = listings.where("coalesce(sold_flag, 0) <> 1").select("property_id", F.lit(True).alias("unsold"))
+    pairs = _shared_buyers(seen.join(unsold, "property_id", "left"), chunk, about=("unsold",))
     both_ways = pairs.select(F.explode(F.array(
-        F.struct(F.col("property_a").alias("property_id"), F.col("property_b").alias("candidate"), "shared_buyers"),
-        F.struct(F.col("property_b").alias("property_id"), F.col("property_a").alias("candidate"), "shared_buyers"))).alias("pair"))
-    offers = both_ways.select("pair.*").join(unsold, "candidate", "left_semi")
+        F.struct(F.col("property_a").alias("property_id"), F.col("property_b").alias("candidate"), "shared_buyers",
+                 F.col("unsold_b").alias("unsold")),
+        F.struct(F.col("property_b").alias("property_id"), F.col("property_a").alias("candidate"), "shared_buyers",
+                 F.col("unsold_a").alias("unsold")))).alias("pair"))
+    offers = both_ways.select("pair.*").where("unsold").drop("unsold")
     known = seen.union(deals.select("customer_id", "property_id")).withColumnRenamed("property_id", "candidate")
     scores = (seen.join(offers, "property_id").groupBy("customer_id", "candidate").agg(F.sum("shared_buyers").alias("score"))
               .join(known, ["customer_id", "candidate"], "left_anti"))

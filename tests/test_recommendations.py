@@ -6,6 +6,7 @@ import random
 from estatelake.operators.engagement import recommend_properties
 from estatelake.schemas import INTERACTIONS
 from tests.builders import deal, deals, frame, listings
+from tests.test_plans import plan_of
 
 
 def test_recommendations_equal_counting_all_pairs(spark):
@@ -31,3 +32,13 @@ def test_recommendations_equal_counting_all_pairs(spark):
         best = sorted((-n, p) for p, n in score.items() if n)[:5]
         want |= {(me, rank, p, -n) for rank, (n, p) in enumerate(best, 1)}
     assert {tuple(r) for r in recommend_properties(events, offers, sales, k=5, chunk=4).collect()} == want
+
+
+def test_pairs_are_not_moved_to_find_the_unsold_ones(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(spark, recommend_properties(frame(spark, INTERACTIONS, []).repartition(2), listings(spark, [{}]), deals(spark, [deal()])))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(customer_id#" in plan and "hashpartitioning(candidate#" not in plan
