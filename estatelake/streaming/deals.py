@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from estatelake.functions import calendar_parts, normalize_text
 from estatelake.operators.cleaners import deal_rules
 from estatelake.operators.rows import dedupe_by_key, keep_valid
-from estatelake.plans.layers import audit_columns
+from estatelake.plans.layers import audit_columns, concurrently
 from estatelake.schemas import DEALS
 from estatelake.sources.catalog import DELIVERY, Lakehouse
 from estatelake.streaming.common import register_table, start
@@ -109,10 +109,9 @@ def maintain_deal_kpis(spark: SparkSession, landing_dir: str, lake: Lakehouse, c
         totals = (lake.table(lake.silver, CHANGES_TABLE).where(own).groupBy("year_month", "city")
                   .agg(F.sum("deals").alias("deals"), F.sum("revenue").alias("revenue")))
         stored = lake.overwrite(totals.where("deals != 0"), lake.gold, MONTH_CITY_TABLE)
-        lake.overwrite(stored.groupBy("year_month").agg(F.sum("deals").cast("long").alias("total_sales")),
-                       lake.gold, MONTHLY_TABLE)
-        lake.overwrite(stored.groupBy("city").agg(F.sum("revenue").alias("total_revenue")),
-                       lake.gold, CITY_TABLE)
+        kpis = {MONTHLY_TABLE: stored.groupBy("year_month").agg(F.sum("deals").cast("long").alias("total_sales")),
+                CITY_TABLE: stored.groupBy("city").agg(F.sum("revenue").alias("total_revenue"))}
+        concurrently(lambda kpi: lake.overwrite(kpi[1], lake.gold, kpi[0]), list(kpis.items()))
 
     writer = (read_deal_stream(spark, landing_dir, fmt).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).queryName("deal_kpis"))
