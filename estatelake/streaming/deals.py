@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from estatelake.functions import calendar_parts, normalize_text
 from estatelake.operators.cleaners import deal_rules
-from estatelake.operators.rows import dedupe_by_key, keep_valid
+from estatelake.operators.rows import keep_valid
 from estatelake.plans.layers import audit_columns, concurrently
 from estatelake.schemas import DEALS
 from estatelake.sources.catalog import DELIVERY, Lakehouse
@@ -26,7 +26,7 @@ MONTHLY_TABLE = "monthly_sales_stream"
 CITY_TABLE = "revenue_by_city_stream"
 MONTH_CITY_TABLE = "monthly_revenue_by_city_stream"
 
-# Per batch of a stream, its first valid row of each transaction id, and what it changed per month and city.
+# Per batch of a stream, its valid rows, and what it changed per month and city.
 ARRIVED_TABLE, CHANGES_TABLE = "silver_deal_stream_rows", "silver_deal_stream_changes"
 
 # Columns compared, in table order, to choose the kept row of a transaction id.
@@ -70,10 +70,13 @@ def ingest_deal_files(spark: SparkSession, landing_dir: str, lake: Lakehouse, ch
 
 
 def kept_row_deltas(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Signed changes of the kept row per transaction id when ``arrived`` rows, one per id, follow the ``earlier`` ones."""
+    """Signed changes of the kept row per transaction id when the ``arrived`` rows follow the ``earlier`` ones.
+
+    The arrived rows are moved to their transaction ids once, for choosing the first of each and for comparing it.
+    """
     row = F.struct(*KEPT_COLUMNS)
     before = (earlier.join(arrived, "transaction_id", "left_semi").groupBy("transaction_id").agg(F.min(row).alias("old")))
-    changed = (arrived.select("transaction_id", row.alias("new")).join(before, "transaction_id", "left")
+    changed = (arrived.groupBy("transaction_id").agg(F.min(row).alias("new")).join(before, "transaction_id", "left")
                .where("old IS NULL OR new < old"))
     signed = [F.struct(F.lit(sign).alias("sign"), *[F.col(f"{side}.{c}").alias(c) for c in ("city", "deal_date", "deal_price")])
               for sign, side in ((1, "new"), (-1, "old"))]
@@ -92,8 +95,7 @@ def maintain_deal_kpis(spark: SparkSession, landing_dir: str, lake: Lakehouse, c
                        fmt: str = "parquet", trigger: dict | None = None) -> StreamingQuery:
     """Keep gold monthly deal counts and revenue per city current as deals stream in.
 
-    Each micro-batch is stored once, narrowed to a row per transaction id, and compared with the earlier rows of
-    its ids.  What it changes per month and city is stored once, too, and the gold tables are overwritten with the sum of
+    The valid rows of each micro-batch are stored once and compared with the earlier rows of their ids.  What it changes per month and city is stored once, too, and the gold tables are overwritten with the sum of
     all changes: replaying a batch writes the same tables again.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -101,7 +103,7 @@ def maintain_deal_kpis(spark: SparkSession, landing_dir: str, lake: Lakehouse, c
         stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         delivery = f"{stream}-{batch_id:012}"
         valid = keep_valid(batch, [rule for _, rule in deal_rules()]).select(*DEALS.fieldNames())
-        lake.append(dedupe_by_key(valid, ["transaction_id"]), lake.silver, ARRIVED_TABLE, delivery)
+        lake.append(valid, lake.silver, ARRIVED_TABLE, delivery)
         rows = lake.table(lake.silver, ARRIVED_TABLE)
         own = F.col(DELIVERY).between(f"{stream}-", delivery)
         deltas = kept_row_deltas(rows.where(F.col(DELIVERY) == delivery), rows.where(own & (F.col(DELIVERY) < delivery)))

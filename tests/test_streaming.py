@@ -63,6 +63,12 @@ def test_deal_kpis_need_no_state_or_python_per_deal(spark, lake, scratch_dir):
     assert not any(p["stateOperators"] for p in query.recentProgress)
 
 
+def test_copies_in_one_batch_count_once(spark):
+    rows = [deal(transaction_id="T1", customer_id=c, city=c, deal_price=100.0) for c in ("C2", "C1", "C1", "C3")]
+    deltas = deal_streams.kept_row_deltas(deals(spark, rows), deals(spark, []))
+    assert [(r.sign, r.city) for r in deltas.collect()] == [(1, "C1")]
+
+
 def test_deal_kpis_of_a_new_stream_start_afresh(spark, lake, scratch_dir):
     landing, _ = _paths(scratch_dir)
     deals(spark, [deal(transaction_id="T1"), deal(transaction_id="T2")]).write.parquet(landing)
