@@ -22,7 +22,7 @@ from estatelake.functions import (
     ratio,
     replace_sentinels,
 )
-from estatelake.operators.rows import best_row_per_key, dedupe_by_key, fill_missing, keep_valid
+from estatelake.operators.rows import best_row_per_key, dedupe_by_key, dedupe_few_copies, fill_missing, keep_valid
 
 # Placeholder for a missing category after cleaning.
 UNKNOWN = "unknown"
@@ -83,10 +83,14 @@ def standardize_deals(df: DataFrame) -> DataFrame:
     })
 
 
-def clean_deals(df: DataFrame) -> DataFrame:
-    """One valid, standardised row per transaction_id with calendar and price-band columns."""
+def clean_deals(df: DataFrame, count_copies: bool = False) -> DataFrame:
+    """One valid, standardised row per transaction_id with calendar and price-band columns.
+
+    With ``count_copies`` the repeated ids are looked up at once, so that later only their rows are moved.
+    """
     valid = keep_valid(df, [rule for _, rule in deal_rules()])
-    return standardize_deals(dedupe_by_key(valid, ["transaction_id"]))
+    single = dedupe_few_copies(valid, "transaction_id") if count_copies else dedupe_by_key(valid, ["transaction_id"])
+    return standardize_deals(single)
 
 
 def clean_customers(df: DataFrame) -> DataFrame:

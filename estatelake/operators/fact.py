@@ -17,7 +17,7 @@ adaptive execution if the dimensions are stored tables, as in the silver refresh
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ from estatelake.operators.cleaners import (
     deal_rules,
 )
 from estatelake.operators.rows import first_failed_rule
+from estatelake.operators.texts import restore, shorten
 from estatelake.schemas import DEALS, FACT_COLUMNS
 from estatelake.sources.inputs import RawInputs
 
@@ -90,7 +91,8 @@ def _join_agents(deals: DataFrame, agents: DataFrame) -> DataFrame:
 
 
 def build_fact(deals: DataFrame, customers: DataFrame, properties: DataFrame, agents: DataFrame, listings: DataFrame,
-               arrange: Callable[[DataFrame], DataFrame] | None = None, few_agents: int = FEW_AGENTS) -> DataFrame:
+               arrange: Callable[[DataFrame], DataFrame] | None = None, few_agents: int = FEW_AGENTS,
+               values: Mapping[str, list[str]] | None = None) -> DataFrame:
     """Join cleaned inputs into one 28-column row per clean deal.
 
     All inputs must already be cleaned (one row per key).  Unmatched
@@ -98,14 +100,18 @@ def build_fact(deals: DataFrame, customers: DataFrame, properties: DataFrame, ag
     which become ``unknown``.  ``city_variation_flag`` is 0 only when the
     deal city equals the property city.  ``arrange`` may move the rows to
     other tasks; it gets them before the columns that need no further
-    move are added.
+    move are added.  ``values`` may list all values of some text columns of the fact, which
+    are then moved as numbers (see :mod:`estatelake.operators.texts`).
     """
+    values = values or {}
     d = deals.select(*JOINED_DEAL_COLUMNS)
     c = customers.select("customer_id", "home_city", "segment", "income_band")
     p = properties.select("property_id", "property_type", F.col("city").alias("property_city"),
                           "price_per_sqm", "property_age", "property_category")
     a = agents.select("agent_id", "agent_city", "experience_level", "commission_category")
     lst = listings.select("property_id", "listing_channel", "listed_price", "days_on_market", "sold_flag")
+    texts = {f"__texts_{i}": df.columns for i, df in enumerate((d, c, p, lst))}
+    d, c, p, lst = (shorten(df, values, name) for df, name in zip((d, c, p, lst), texts))
     few = agents.count() <= few_agents
     joined = (d.withColumns(spread_key("customer_id", "transaction_id"))
               .join(dimension_keys(c, "customer_id"), _key_names("customer_id"), "left").drop(*_key_names("customer_id")))
@@ -116,6 +122,8 @@ def build_fact(deals: DataFrame, customers: DataFrame, properties: DataFrame, ag
               .join(dimension_keys(lst, "property_id"), _key_names("property_id"), "left").drop(*_key_names("property_id")))
     if arrange:
         joined = arrange(joined)
+    for name, columns in texts.items():
+        joined = restore(joined, values, name, columns)
     if few:
         joined = joined.join(F.broadcast(a), "agent_id", "left")
     joined = joined.withColumns({

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ROW = "__kept_row"
+# Up to this many repeated keys (some 100 megabytes) are sent to every task instead of moving all rows.
+FEW_REPEATED = 5_000_000
 
 
 def keep_valid(df: DataFrame, rules: Iterable[Column]) -> DataFrame:
@@ -45,6 +47,20 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return best_row_per_key(df, keys, order=())
 
 
+def dedupe_few_copies(df: DataFrame, key: str, most: int = FEW_REPEATED) -> DataFrame:
+    """The same rows as :func:`dedupe_by_key` gives, for a large table in which few keys occur more than once.
+
+    A count per hash of the key finds those keys.  Up to ``most`` of them are sent to every task, and only their
+    rows are moved; where there are more, all rows are.
+    """
+    marked = df.withColumn("__key", F.xxhash64(key))
+    repeated = marked.groupBy("__key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("__key").checkpoint()
+    if repeated.count() > most:
+        return dedupe_by_key(df, [key])
+    once, copies = (marked.join(F.broadcast(repeated), "__key", how).select(*df.columns) for how in ("left_anti", "left_semi"))
+    return once.unionByName(dedupe_by_key(copies, [key]))
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

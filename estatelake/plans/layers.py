@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from estatelake.functions import calendar_parts
 from estatelake.operators import cleaners, kpis, quality
 from estatelake.operators.fact import build_fact, quarantine_rejected_deals
+from estatelake.operators.texts import few_values
 from estatelake.plans.common import AsOf, as_of_column
 from estatelake.schemas import FACT_COLUMNS, INPUTS
 from estatelake.sources.catalog import Lakehouse
@@ -178,15 +179,26 @@ def publish_silver(spark: SparkSession, lake: Lakehouse | None = None, as_of: As
     written = concurrently(lambda item: lake.overwrite(item[1], lake.silver, SILVER_TABLES[item[0]]),
                            list(cleaned.items()))
     stored = {SILVER_TABLES[n]: df for n, df in zip(cleaned, written)}
+    deals = bronze_input(lake, "deals")
     fact = build_fact(
-        cleaners.clean_deals(bronze_input(lake, "deals")),
+        cleaners.clean_deals(deals, count_copies=True),
         stored["silver_customers"], stored["silver_properties"],
         stored["silver_agents"], stored["silver_listings"], arrange=by_month,
+        values=_fact_values(cleaners.standardize_deals(deals), *written),
     )
     stored[FACT_TABLE] = lake.overwrite(fact, lake.silver, FACT_TABLE, partition_by=[FACT_PARTITION])
     return _counts(spark, stored)
 
 
+def _fact_values(deals: DataFrame, customers: DataFrame, properties: DataFrame, agents: DataFrame,
+                 listings: DataFrame) -> dict[str, list[str]]:
+    """The values of the fact's text columns that have few."""
+    texts = [deals.select("city", "payment_mode", "deal_status"), customers.select("home_city", "segment", "income_band"),
+             properties.select("property_type", F.col("city").alias("property_city"), "property_category"),
+             listings.select("listing_channel")]
+    return {c: values for found in concurrently(lambda df: few_values(df, df.columns), texts) for c, values in found.items()}
+
+
 def by_month(fact: DataFrame, month: Column | None = None) -> DataFrame:
     """Fact rows range-partitioned by (month, transaction id) for a month-partitioned write.
 
