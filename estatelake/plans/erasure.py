@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from estatelake.operators.sizing import broadcast_if_bounded
 from estatelake.plans.common import AsOf
 from estatelake.plans.layers import (
     FACT_TABLE,
@@ -32,6 +33,13 @@ from estatelake.sources.catalog import Lakehouse
 BUYER = "customer_id"
 # Inputs whose rows are about the buyer alone.
 PERSONAL_INPUTS = ("customers", "interactions", "customer_monthly_metrics")
+# Up to this many buyers (some 100 megabytes) are sent to every task, so that no stored row is moved to find them.
+FEW_BUYERS = 1_000_000
+
+
+def _distinct_ids(buyers: DataFrame) -> DataFrame:
+    """The buyers' ids, stored; they are sent to the stored rows if they are few."""
+    return broadcast_if_bounded(buyers.select(BUYER).where(F.col(BUYER).isNotNull()).distinct(), FEW_BUYERS)
 
 
 def _references(schema: StructType) -> list[str]:
@@ -69,7 +77,7 @@ def erase_buyers(spark: SparkSession, buyers: DataFrame, lake: Lakehouse | None
     stands for no buyer.  Erasing the same buyers again changes nothing, and completes a run that stopped halfway.
     """
     lake = lake or Lakehouse(spark)
-    buyers = buyers.select(BUYER).where(F.col(BUYER).isNotNull()).distinct().checkpoint()
+    buyers = _distinct_ids(buyers)
     bronze = {bronze_table_name(name): name for name in INPUTS}
     refreshed = [*((lake.bronze, table) for table in bronze),
                  *((lake.silver, table) for table in (*SILVER_TABLES.values(), FACT_TABLE)),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from estatelake.plans import layers
-from estatelake.plans.erasure import erase_buyers
+from estatelake.plans.erasure import _distinct_ids, _without_ids, erase_buyers
 from estatelake.plans.kpi_versions import compare_kpi_versions, keep_kpi_version, read_kpi_version, row_changes
 from estatelake.schemas import INPUTS
 from estatelake.sources.inputs import read_input
@@ -71,6 +71,18 @@ def test_erased_buyers_leave_every_layer_and_file(spark, scratch_dir):
     assert normalise(again.select("table_name", "rows_after").collect()) == normalise((r.table_name, r.rows_after) for r in found)
 
 
+def test_few_buyers_are_found_without_moving_the_rows(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.createDataFrame([("C1", 1), ("C2", 2), (None, 3)], "customer_id string, n int")
+        kept = _without_ids(rows, _distinct_ids(spark.createDataFrame([("C1",), ("C1",), (None,)], "customer_id string")))
+        assert sorted(kept.collect(), key=lambda r: r.n) == [(None, 1), ("C2", 2), (None, 3)]
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_unknown_versions_are_refused(spark, scratch_dir):
     with pytest.raises(ValueError):
         read_kpi_version(new_lake(spark, os.path.join(scratch_dir, "none")), "total_revenue_by_city", "1")
