@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Seven columns of so many values fit a 64-bit number.
 FEW_VALUES = 256
+# So many columns of so many values fit a 64-bit number.
+TEXTS_PER_NUMBER = 7
 
 
 def few_values(df: DataFrame, columns: Sequence[str], most: int = FEW_VALUES) -> dict[str, list[str]]:
@@ -37,12 +38,21 @@ def shorten(df: DataFrame, values: Mapping[str, list[str]], name: str) -> DataFr
     return df.withColumn(name, number).drop(*columns) if columns else df
 
 
-def restore(df: DataFrame, values: Mapping[str, list[str]], name: str, columns: Sequence[str]) -> DataFrame:
-    """The texts again, where ``columns`` are those of the shortened table in its order.  They are NULL where the number is."""
+def texts_of(number: str, values: Mapping[str, list[str]], columns: Sequence[str]) -> dict[str, Column]:
+    """Each text of a number, given as a quoted name; ``columns`` are those of the shortened table in its order.
+
+    The texts are NULL where the number is.
+    """
     step, texts = 1, {}
     for c in columns:
         if c in values:
-            position = F.expr(f"`{name}` div {step}L % {len(values[c]) + 1}")
+            position = F.expr(f"{number} div {step}L % {len(values[c]) + 1}")
             texts[c] = F.when(position > 0, F.element_at(F.lit(values[c]), position.cast("int")))
             step *= len(values[c]) + 1
+    return texts
+
+
+def restore(df: DataFrame, values: Mapping[str, list[str]], name: str, columns: Sequence[str]) -> DataFrame:
+    """The table with its texts again."""
+    texts = texts_of(f"`{name}`", values, columns)
     return df.withColumns(texts).drop(name) if texts else df

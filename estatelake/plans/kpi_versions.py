@@ -10,8 +10,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
+from estatelake.operators.texts import TEXTS_PER_NUMBER, few_values, shorten, texts_of
 from estatelake.plans.layers import GOLD_TABLES, concurrently
 from estatelake.sources.catalog import DELIVERY, Lakehouse
 
@@ -48,8 +49,17 @@ def read_kpi_version(lake: Lakehouse, name: str, version: str) -> DataFrame:
 def row_changes(old: DataFrame, new: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Rows ``added``, ``removed`` or ``changed`` between two tables, as structs ``old`` and ``new``.
 
-    Rows match by their keys, NULL being equal to NULL.  NaN equals itself.
+    Rows match by their keys, NULL being equal to NULL.  NaN equals itself.  Texts of few values are moved and compared as numbers.
     """
+    columns = new.columns
+    texts = [f.name for f in new.schema if isinstance(f.dataType, StringType) and f.name not in keys]
+    values = few_values(old.select(*texts).unionByName(new.select(*texts)), texts) if texts else {}
+    short = [c for c in texts if c in values]
+    numbers = {f"__texts_{i}": short[i:i + TEXTS_PER_NUMBER] for i in range(0, len(short), TEXTS_PER_NUMBER)}
+    for name, group in numbers.items():
+        old, new = (shorten(df.select(*[c for c in df.columns if c not in group], *group), {c: values[c] for c in group}, name)
+                    for df in (old, new))
+
     def same(column: str) -> Column:
         a, b = F.col(f"old.`{column}`"), F.col(f"new.`{column}`")
         if not isinstance(new.schema[column].dataType, (DoubleType, FloatType)):
@@ -60,8 +70,13 @@ def row_changes(old: DataFrame, new: DataFrame, keys: tuple[str, ...]) -> DataFr
     matching = reduce(Column.__and__, [F.col(f"old.`{key}`").eqNullSafe(F.col(f"new.`{key}`")) for key in keys])
     agree = reduce(Column.__and__, [same(c) for c in new.columns if c not in keys], F.lit(True))
     change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~agree, "changed"))
+
+    def row(side: str) -> Column:
+        restored = {c: text for name, group in numbers.items() for c, text in texts_of(f"{side}.`{name}`", values, group).items()}
+        return F.when(F.col(side).isNotNull(), F.struct(*[restored.get(c, F.col(f"{side}.`{c}`")).alias(c) for c in columns])).alias(side)
+
     return (old.select(F.struct(*old.columns).alias("old")).join(new.select(F.struct(*new.columns).alias("new")), matching, "full")
-            .select(change.alias("change"), "old", "new").where("change IS NOT NULL"))
+            .select(change.alias("change"), "old", "new").where("change IS NOT NULL").select("change", row("old"), row("new")))
 
 
 def compare_kpi_versions(spark: SparkSession, lake: Lakehouse, before: str, after: str) -> DataFrame:

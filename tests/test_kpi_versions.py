@@ -26,6 +26,17 @@ def test_rows_match_by_key_and_within_rounding(spark):
     assert row_changes(new, new, ("city",)).isEmpty()
 
 
+def test_texts_are_compared_as_numbers(spark):
+    columns = [f"t{i}" for i in range(9)]
+    old = spark.createDataFrame([("k1", *"abcdefghi"), ("k2", *"abcdefghi"), ("k3", *[None] * 9)], ["k", *columns])
+    new = spark.createDataFrame([("k1", *"abcdefghi"), ("k2", *"abcdefgh", None), ("k4", *"xbcdefghi")], ["k", *columns])
+    changes = row_changes(old, new, ("k",))
+    found = {r.change: (r.old and tuple(r.old), r.new and tuple(r.new)) for r in changes.collect()}
+    assert found == {"changed": (("k2", *"abcdefghi"), ("k2", *"abcdefgh", None)), "removed": (("k3", *[None] * 9), None),
+                     "added": (None, ("k4", *"xbcdefghi"))}
+    assert "array_position" in changes._jdf.queryExecution().optimizedPlan().toString()
+
+
 def parquet_values(folder: str, column: str) -> set:
     """All values of a column in any file beneath a folder, wherever the catalog points."""
     found = set()
